@@ -17,11 +17,12 @@ holds more than one chunk of one agreement.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytemeter.functions.billing import period_end, period_start
 from bytemeter.functions.zoned_time import is_region_zone
+from bytemeter.operators.ordering import with_group_positions
 from bytemeter.schemas import (
     BILLING_PERIOD_CLOSED,
     DATA_PLAN_EXCEEDED,
@@ -90,20 +91,8 @@ def running_usage(periods: DataFrame, id_columns=DEFAULT_ID_COLUMNS,
 
     Returns the input columns plus ``position`` and ``running_bytes``.
     """
-    rows = periods.withColumn("_chunk", _chunk(chunk_seconds))
-    chunk_totals = rows.groupBy(*GROUP, "_chunk").agg(
-        F.sum("recorded_bytes").alias("_chunk_bytes"), F.count(F.lit(1)).alias("_chunk_rows"))
-    before = Window.partitionBy(*GROUP).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_totals.select(
-        *GROUP, "_chunk",
-        F.coalesce(F.sum("_chunk_bytes").over(before), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_rows_before"))
-    within = Window.partitionBy(*GROUP, "_chunk").orderBy(*_order_struct(id_columns))
-    return (rows.join(prefix, [*GROUP, "_chunk"])
-            .withColumn("position", (F.col("_rows_before") + F.row_number().over(within)).cast("long"))
-            .withColumn("running_bytes", (F.col("_bytes_before") + F.sum("recorded_bytes").over(
-                within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
-            .drop("_chunk", "_bytes_before", "_rows_before"))
+    return with_group_positions(periods, GROUP, _order_struct(id_columns), _chunk(chunk_seconds),
+                                sum_column="recorded_bytes", running="running_bytes")
 
 
 def first_plan_crossing(running: DataFrame) -> DataFrame:

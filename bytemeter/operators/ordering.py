@@ -33,3 +33,39 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
             .drop("_range", "_local", "_before"))
+
+
+def with_group_positions(df: DataFrame, group: list[str], order: list[Column], chunk: Column,
+                         sum_column: str | None = None, position: str = "position",
+                         running: str = "running_sum") -> DataFrame:
+    """Adds the 1-based ``position`` of each row within ``group`` in ``order``.
+
+    With ``sum_column``, also adds ``running``: the sum of that column over
+    the group's rows up to and including this one.
+
+    ``chunk`` must never decrease along ``order`` within a group (for
+    example a time bucket of the leading order column). A group is worked on
+    chunk by chunk: per-chunk counts and sums are aggregated map side, the
+    prefix over a group's chunks runs on that small chunk table, and
+    positions within a chunk come from a window partitioned by (group,
+    chunk). So a group holding a large share of all rows is spread over
+    many tasks instead of one.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    aggs = [F.count(F.lit(1)).alias("_chunk_rows")]
+    if sum_column:
+        aggs.append(F.sum(sum_column).alias("_chunk_sum"))
+    chunk_totals = rows.groupBy(*group, "_chunk").agg(*aggs)
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix_cols = [F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_rows_before")]
+    if sum_column:
+        prefix_cols.append(F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_sum_before"))
+    prefix = chunk_totals.select(*group, "_chunk", *prefix_cols)
+    within = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    out = (rows.join(prefix, [*group, "_chunk"])
+           .withColumn(position, (F.col("_rows_before") + F.row_number().over(within)).cast("long")))
+    if sum_column:
+        out = out.withColumn(running, (F.col("_sum_before") + F.sum(sum_column).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
+        out = out.drop("_sum_before")
+    return out.drop("_chunk", "_rows_before")
