@@ -69,3 +69,25 @@ def with_group_positions(df: DataFrame, group: list[str], order: list[Column], c
             within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
         out = out.drop("_sum_before")
     return out.drop("_chunk", "_rows_before")
+
+
+def with_running_max(df: DataFrame, group: list[str], order: list[str], value: str, name: str,
+                     chunk_rows: int = 100_000, inclusive: bool = True) -> DataFrame:
+    """Adds ``name``: the maximum of ``value`` over the group's rows up to this one.
+
+    ``order`` is a list of columns whose last entry is a long (such as a
+    topic offset); rows are chunked by that number divided by ``chunk_rows``
+    so that one long group (a whole topic partition) is spread over many
+    tasks. With ``inclusive=False`` only earlier rows count.
+    """
+    last = order[-1]
+    rows = df.withColumn("_chunk", F.floor(F.col(last) / F.lit(chunk_rows)))
+    chunk_max = rows.groupBy(*group, "_chunk").agg(F.max(value).alias("_chunk_max"))
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select(*group, "_chunk", F.max("_chunk_max").over(before).alias("_max_before"))
+    frame_end = Window.currentRow if inclusive else -1
+    within = (Window.partitionBy(*group, "_chunk").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, frame_end))
+    return (rows.join(prefix, [*group, "_chunk"])
+            .withColumn(name, F.greatest(F.col("_max_before"), F.max(value).over(within)))
+            .drop("_chunk", "_max_before"))

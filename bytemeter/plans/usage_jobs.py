@@ -226,3 +226,54 @@ def merge_period_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     even = metering.period_usage(periods.where(F.col("msg_offset") % 2 == 0))
     odd = metering.period_usage(periods.where(F.col("msg_offset") % 2 == 1))
     return metering.merge_period_usage(even, odd)
+
+
+def reconcile_ledger_with_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agreement and month: ledger total by stored label against the billing-period total."""
+    matched = match_agreements(spark, base_dir)
+    stored = (matched.groupBy("agreement_id", "year", "month", "recorded_at", "internal_record_id")
+              .agg(F.max_by("recorded_bytes", F.struct("msg_partition", "msg_offset")).alias("recorded_bytes")))
+    label = stored.groupBy("agreement_id", "year", "month").agg(F.sum("recorded_bytes").alias("label_bytes"))
+    from bytemeter.functions.zoned_time import local_time
+    totals = metering.period_usage(metering.assign_billing_periods(matched))
+    start_local = local_time("period_start", "billing_period_time_zone")
+    period = (totals.groupBy("agreement_id", F.year(start_local).cast("smallint").alias("year"),
+                             F.month(start_local).cast("tinyint").alias("month"))
+              .agg(F.sum("total_recorded_bytes").alias("period_bytes")))
+    joined = label.join(period, ["agreement_id", "year", "month"], "full")
+    lb = F.coalesce("label_bytes", F.lit(0)).cast("long")
+    pb = F.coalesce("period_bytes", F.lit(0)).cast("long")
+    return joined.select("agreement_id", "year", "month", lb.alias("label_bytes"), pb.alias("period_bytes"),
+                         (pb - lb).alias("difference"))
+
+
+def usage_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event-time progress of each topic partition after each usage message (zero delay).
+
+    The watermark after a message is the latest recorded_at of the valid
+    usage messages at or before it in its partition.
+    """
+    from bytemeter.operators.ordering import with_running_max
+    usage = decoded_usage(spark, base_dir).select("msg_partition", "msg_offset", "recorded_at")
+    return with_running_max(usage, ["msg_partition"], ["msg_offset"], "recorded_at", "watermark")
+
+
+def split_late_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched records tagged late when their billing period had closed before they arrived.
+
+    A record is late when its period end is at or before the event time
+    already seen on its topic partition (the latest recorded_at of earlier
+    valid messages, matched or not). Late records go to the ledger only;
+    on-time ones count in notifications.
+    """
+    from bytemeter.operators.ordering import with_running_max
+    usage = decoded_usage(spark, base_dir)
+    seen = with_running_max(usage.select("msg_partition", "msg_offset", "recorded_at"), ["msg_partition"],
+                            ["msg_offset"], "recorded_at", "seen_before", inclusive=False)
+    periods = metering.assign_billing_periods(
+        matching.match_agreements(usage, decoded_agreements(spark, base_dir)))
+    return (periods.join(seen.select("msg_partition", "msg_offset", "seen_before"),
+                         ["msg_partition", "msg_offset"])
+            .select("msg_partition", "msg_offset", "agreement_id", "period_start", "period_end",
+                    "recorded_at", "recorded_bytes", "seen_before",
+                    F.coalesce(F.col("period_end") <= F.col("seen_before"), F.lit(False)).alias("late")))

@@ -36,11 +36,12 @@ def read_topic(spark: SparkSession, location: str, kafka_servers: str | None = N
 
 def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | None = None,
                       starting_offsets: str = "earliest",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of envelopes.
 
     Where a restart resumes is kept in the query's checkpoint: consumed Kafka
-    offsets, or the set of envelope files already read.
+    offsets, or the set of envelope files already read. ``file_glob`` picks
+    the topic's files when the folder holds other data too.
     """
     if kafka_servers:
         return from_kafka_rows(spark.readStream.format("kafka")
@@ -50,6 +51,8 @@ def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | N
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(location)
 
 
