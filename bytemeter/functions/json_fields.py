@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.zoned_time import _col
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def parse_json_object(text) -> Column:
@@ -41,7 +41,7 @@ def is_string_field(variant, name: str) -> Column:
 def is_integer_field(variant, name: str) -> Column:
     """A JSON integer of any size (in BIGINT range or not)."""
     t = field_type(variant, name)
-    return F.coalesce((t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
+    return F.coalesce((t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)\z"), F.lit(False))
 
 
 def is_bigint_field(variant, name: str) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 # Shape of zoned time text: local date and hour:minute, optional seconds and
 # fraction, a 'Z' or +HH:MM offset, then optionally a bracketed zone id.
 ZONED_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?\z"
 )
-OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?$"
-BRACKET_ZONE_PATTERN = r"\[([^\[\]]+)\]$"
+OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?\z"
+BRACKET_ZONE_PATTERN = r"\[([^\[\]]+)\]\z"
 # Spark datetime pattern for the text without its bracket; optional sections
 # take the missing seconds, and a fraction of 1 to 9 digits (cut to micros).
 LOCAL_WITH_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
@@ -63,7 +63,7 @@ def is_known_zone(zone) -> Column:
 
 def is_offset_zone(zone) -> Column:
     z = _col(zone)
-    return (z == "Z") | z.rlike(r"^[+-]\d{2}(:\d{2}(:\d{2})?)?$")
+    return (z == "Z") | z.rlike(r"^[+-]\d{2}(:\d{2}(:\d{2})?)?\z")
 
 
 def is_region_zone(zone) -> Column:

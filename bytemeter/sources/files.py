@@ -87,7 +87,7 @@ def classify_usage_lines(lines: DataFrame) -> DataFrame:
     time_text = F.get(parts, 1)
     instant, zone = parse_zoned_time(time_text)
     bytes_text = F.get(parts, 3)
-    parsed_bytes = F.when(bytes_text.rlike(r"^[+-]?[0-9]+$"), bytes_text.try_cast("bigint"))
+    parsed_bytes = F.when(bytes_text.rlike(r"^[+-]?[0-9]+\z"), bytes_text.try_cast("bigint"))
     staged = scan_usage_files(lines).select(
         "file_name", "line_no", "line",
         F.size(parts).alias("_fields"),
