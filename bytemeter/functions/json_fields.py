@@ -69,3 +69,15 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
     for ok, reason in reversed(checks):
         expr = F.when(~ok, F.lit(reason)) if expr is None else F.when(~ok, F.lit(reason)).otherwise(expr)
     return expr
+
+
+def rows_where(df, condition: Column, columns: list[str]):
+    """The rows of ``df`` where ``condition`` holds, with ``columns``.
+
+    A plain filter would be pushed below the projections that define its
+    columns, copying every expensive per-row expression (JSON parsing, time
+    parsing) into the filter and evaluating it again. Emitting each row
+    through a zero-or-one element array keeps the work at one evaluation.
+    """
+    packed = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")

@@ -62,12 +62,12 @@ def classify_usage_messages(envelopes: DataFrame) -> DataFrame:
 
 def decode_usage_messages(envelopes: DataFrame) -> DataFrame:
     """Typed usage records of the valid usage messages; replays stay separate rows."""
-    return classify_usage_messages(envelopes).where(F.col("reason").isNull()).select(*USAGE_COLUMNS)
+    return J.rows_where(classify_usage_messages(envelopes), F.col("reason").isNull(), USAGE_COLUMNS)
 
 
 def quarantine_usage_messages(envelopes: DataFrame) -> DataFrame:
     """Usage messages that cannot be decoded, with the first failing reason."""
-    return classify_usage_messages(envelopes).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return J.rows_where(classify_usage_messages(envelopes), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def normalize_zoned_times(envelopes: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def normalize_zoned_times(envelopes: DataFrame) -> DataFrame:
     parsed = envelopes.withColumn("_v", J.parse_json_object(F.col("msg_value").cast("string")))
     text = J.string_field(v, "recordedAt")
     instant, zone = parse_zoned_time(text)
-    return (parsed.where(J.is_string_field(v, "recordedAt"))
-            .select("msg_partition", "msg_offset", text.alias("text"),
-                    instant.alias("instant"), zone.alias("zone")))
+    staged = parsed.select("msg_partition", "msg_offset", J.is_string_field(v, "recordedAt").alias("_has_text"),
+                           text.alias("text"), instant.alias("instant"), zone.alias("zone"))
+    return J.rows_where(staged, F.col("_has_text"), ["msg_partition", "msg_offset", "text", "instant", "zone"])
 
 
 def classify_agreement_messages(envelopes: DataFrame) -> DataFrame:
@@ -129,11 +129,9 @@ def classify_agreement_messages(envelopes: DataFrame) -> DataFrame:
 
 def decode_agreement_messages(envelopes: DataFrame) -> DataFrame:
     """Typed agreements of the valid agreement messages, ids in lower case."""
-    return (classify_agreement_messages(envelopes).where(F.col("reason").isNull())
-            .select(*AGREEMENT_COLUMNS))
+    return J.rows_where(classify_agreement_messages(envelopes), F.col("reason").isNull(), AGREEMENT_COLUMNS)
 
 
 def quarantine_agreement_messages(envelopes: DataFrame) -> DataFrame:
     """Agreement messages that cannot be decoded, with the first failing reason."""
-    return (classify_agreement_messages(envelopes).where(F.col("reason").isNotNull())
-            .select(*QUARANTINE_COLUMNS))
+    return J.rows_where(classify_agreement_messages(envelopes), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)

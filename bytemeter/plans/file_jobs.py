@@ -22,6 +22,21 @@ from bytemeter.sources import files, fs
 from bytemeter.sources.tables import USAGE_LINES, read_table
 from bytemeter.sources.topics import envelope
 
+# Reference SQL (DuckDB dialect, tables as views) of the folder listing jobs.
+SKIP_INCOMPLETE_FILES_SQL = """
+SELECT file_name,
+       NOT (starts_with(file_name, 'tmp') OR starts_with(file_name, '.') OR starts_with(file_name, '_')
+            OR ends_with(file_name, '._COPYING_')) AS eligible,
+       count(*) AS lines
+FROM usage_lines GROUP BY file_name
+"""
+
+SCAN_USAGE_FILES_SQL = """
+SELECT file_name, line_no, line FROM usage_lines
+WHERE NOT (starts_with(file_name, 'tmp') OR starts_with(file_name, '.') OR starts_with(file_name, '_')
+           OR ends_with(file_name, '._COPYING_'))
+"""
+
 
 def _lines(spark, base_dir):
     return read_table(spark, base_dir, USAGE_LINES)

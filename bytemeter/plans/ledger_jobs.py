@@ -22,6 +22,73 @@ from bytemeter.sources.tables import (
     read_table,
 )
 
+# Reference SQL (DuckDB dialect, tables as views) of the ledger lookups.
+MONTHLY_LEDGER_TOTALS_SQL = """
+SELECT agreement_id, year, month, CAST(sum(recorded_bytes) AS BIGINT) AS total_bytes, count(*) AS records
+FROM ledger_rows GROUP BY agreement_id, year, month
+"""
+
+RECORDS_NEWEST_FIRST_SQL = """
+SELECT agreement_id, year, month, recorded_at, internal_record_id, recorded_bytes,
+       row_number() OVER (PARTITION BY agreement_id, year, month
+                          ORDER BY recorded_at DESC, internal_record_id ASC) AS pos
+FROM ledger_rows
+"""
+
+USAGE_UNIT_REPORT_SQL = """
+WITH t AS (
+  SELECT agreement_id, year, month, CAST(sum(recorded_bytes) AS BIGINT) AS total_bytes
+  FROM ledger_rows GROUP BY agreement_id, year, month
+), u AS (
+  SELECT *,
+    CASE WHEN total_bytes >= 0 THEN (total_bytes + 512) // 1024
+         ELSE -((512 - total_bytes) // 1024) END AS kb,
+    CASE WHEN total_bytes >= 0 THEN (total_bytes + 524288) // 1048576
+         ELSE -((524288 - total_bytes) // 1048576) END AS mb,
+    CASE WHEN total_bytes >= 0 THEN (total_bytes + 536870912) // 1073741824
+         ELSE -((536870912 - total_bytes) // 1073741824) END AS gb
+  FROM t
+)
+SELECT agreement_id, year, month, total_bytes, kb, mb, gb,
+       total_bytes || ' B' || chr(10) || kb || ' KB' || chr(10) || mb || ' MB' || chr(10) || gb || ' GB' AS text
+FROM u
+"""
+
+TOTAL_DATA_USAGE_SQL = """
+WITH t AS (
+  SELECT agreement_id, year, month, CAST(sum(recorded_bytes) AS BIGINT) AS total_bytes
+  FROM ledger_rows GROUP BY agreement_id, year, month
+), r AS (
+  SELECT q.request_id, q.agreement_id, q.year, q.month, CAST(coalesce(t.total_bytes, 0) AS BIGINT) AS total_bytes
+  FROM usage_requests q
+  LEFT JOIN t ON t.agreement_id = lower(q.agreement_id) AND t.year = q.year AND t.month = q.month
+  WHERE q.kind = 'total'
+)
+SELECT request_id, agreement_id, year, month, total_bytes,
+       total_bytes || ' B' || chr(10)
+       || (CASE WHEN total_bytes >= 0 THEN (total_bytes + 512) // 1024 ELSE -((512 - total_bytes) // 1024) END)
+       || ' KB' || chr(10)
+       || (CASE WHEN total_bytes >= 0 THEN (total_bytes + 524288) // 1048576
+                ELSE -((524288 - total_bytes) // 1048576) END)
+       || ' MB' || chr(10)
+       || (CASE WHEN total_bytes >= 0 THEN (total_bytes + 536870912) // 1073741824
+                ELSE -((536870912 - total_bytes) // 1073741824) END)
+       || ' GB' AS text
+FROM r
+"""
+
+FIND_RECORDS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id, year, month
+                               ORDER BY recorded_at DESC, internal_record_id ASC) AS pos
+  FROM ledger_rows
+)
+SELECT q.request_id, l.pos, l.agreement_id, l.year, l.month, l.recorded_at, l.internal_record_id, l.recorded_bytes
+FROM usage_requests q
+JOIN ranked l ON l.agreement_id = lower(q.agreement_id) AND l.year = q.year AND l.month = q.month
+WHERE q.kind = 'find'
+"""
+
 
 def _ledger_rows(spark, base_dir):
     return read_table(spark, base_dir, LEDGER_ROWS).select(*LEDGER_COLUMNS)
@@ -145,7 +212,8 @@ def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def relabel_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows whose year and month disagree with their time, with the right label."""
-    return ledger.relabel_ledger(_ledger_rows(spark, base_dir), usage_jobs.decoded_agreements(spark, base_dir))
+    return ledger.relabel_ledger(_ledger_rows(spark, base_dir), usage_jobs.decoded_agreements(spark, base_dir)).select(
+        "agreement_id", "recorded_at", "internal_record_id", "stored_year", "stored_month", "year", "month")
 
 
 def move_relabelled_rows(table: LedgerTable, relabelled: DataFrame, batch: str) -> bool:
@@ -164,27 +232,26 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
                        table: LedgerTable, side_dir: str, batch: str) -> dict:
     """Decode, match and merge one batch of usage messages into the ledger.
 
-    The usage is decoded and matched once and staged as a table in
-    ``side_dir``; from the stage the matched rows are appended to the ledger
-    (the later message wins among equal keys), invalid messages go to a
-    quarantine and unmatched records to a pending table for a later run.
-    Rerunning a committed batch changes nothing.
+    Every message is classified and matched once, and the result is staged
+    as a table in ``side_dir``. From the stage, matched records are appended
+    to the ledger (the later message wins among equal keys), invalid
+    messages go to a quarantine and unmatched records to a pending table for
+    a later run. Rerunning a committed batch changes nothing.
     """
     stage_path = join_path(side_dir, f"stage-{batch}")
-    classified = decoding.classify_usage_messages(usage_envelopes)
+    classified = decoding.classify_usage_messages(usage_envelopes).select(
+        *decoding.USAGE_COLUMNS, "msg_value", "reason")
     agreements = decoding.decode_agreement_messages(agreement_envelopes)
-    joined = matching.match_usage(classified.where(F.col("reason").isNull()), agreements)
-    stage = joined.select(*decoding.USAGE_COLUMNS, "agreement_id", "billing_period_time_zone",
-                          "max_bytes_in_billing_period")
-    stage.write.mode("overwrite").parquet(stage_path)
+    # Invalid messages carry no msisdn, so they never match.
+    matching.match_usage(classified, agreements).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
-    matched = matching.project_matched_records(staged)
+    matched = matching.project_matched_records(staged.where(F.col("reason").isNull()))
     applied = table.append(matched, batch=batch, order_a=F.col("msg_partition"),
                            order_b=F.col("msg_offset"), kind="ingest")
     if applied:
-        (classified.where(F.col("reason").isNotNull()).select(*decoding.QUARANTINE_COLUMNS)
+        (staged.where(F.col("reason").isNotNull()).select(*decoding.QUARANTINE_COLUMNS)
          .write.mode("append").parquet(join_path(side_dir, "quarantine")))
-        (staged.where(F.col("agreement_id").isNull()).select(*decoding.USAGE_COLUMNS)
+        (staged.where(F.col("reason").isNull() & F.col("agreement_id").isNull()).select(*decoding.USAGE_COLUMNS)
          .write.mode("append").parquet(join_path(side_dir, "pending")))
     return {"applied": applied, "stage": stage_path}
 
@@ -192,7 +259,7 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
 def ingest_ledger_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger after a batch ingest of the usage topic into the stored ledger."""
     table = _table_with_snapshot(spark, base_dir, "ledger")
-    ingest_usage_batch(spark, read_table(spark, base_dir, "usage_messages"),
+    ingest_usage_batch(spark, read_table(spark, base_dir, "usage_messages", spread=("msg_partition", "msg_offset")),
                        read_table(spark, base_dir, "agreement_messages"), table,
                        table.path + "-side", batch="usage-topic")
     return table.read()

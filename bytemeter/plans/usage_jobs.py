@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from bytemeter.operators import decoding, matching, metering
 from bytemeter.operators.ordering import with_global_position
+from bytemeter.session import checkpointed
 from bytemeter.sources.tables import AGREEMENT_MESSAGES, USAGE_MESSAGES, read_table
 
 
 def _usage_envelopes(spark, base_dir):
-    return read_table(spark, base_dir, USAGE_MESSAGES)
+    return read_table(spark, base_dir, USAGE_MESSAGES, spread=("msg_partition", "msg_offset"))
 
 
 def _agreement_envelopes(spark, base_dir):
@@ -174,6 +175,20 @@ def billing_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return metering.assign_billing_periods(match_agreements(spark, base_dir))
 
 
+def matched_once(spark: SparkSession, base_dir: str) -> tuple[DataFrame, object]:
+    """Billing periods of matched usage, and the usage clock, from one matching pass.
+
+    Jobs that need both (alerts and closing) would otherwise decode and
+    match the usage once per branch. The as-of match of all decoded usage
+    (matched or not) is computed once and checkpointed; periods and clock
+    are read from it.
+    """
+    joined = checkpointed(matching.match_usage(decoded_usage(spark, base_dir), decoded_agreements(spark, base_dir)))
+    clock = metering.usage_clock(joined)
+    periods = metering.assign_billing_periods(matching.project_matched_records(joined))
+    return periods, clock
+
+
 def assign_billing_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each matched record's billing period in the agreement's zone."""
     return billing_periods(spark, base_dir).select(
@@ -207,17 +222,20 @@ def usage_clock(spark: SparkSession, base_dir: str):
 
 def closed_period_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final usage of every billing period that has ended."""
-    return metering.closed_period_totals(period_usage(spark, base_dir), usage_clock(spark, base_dir))
+    periods, clock = matched_once(spark, base_dir)
+    return metering.closed_period_totals(metering.period_usage(periods), clock)
 
 
 def usage_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan-reached alerts and period-closed totals per agreement and period."""
-    return metering.usage_notifications(billing_periods(spark, base_dir), usage_clock(spark, base_dir))
+    periods, clock = matched_once(spark, base_dir)
+    return metering.usage_notifications(periods, clock)
 
 
 def open_period_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agreement, usage so far in its latest open billing period against its plan."""
-    return metering.open_period_status(period_usage(spark, base_dir), usage_clock(spark, base_dir))
+    periods, clock = matched_once(spark, base_dir)
+    return metering.open_period_status(metering.period_usage(periods), clock)
 
 
 def merge_period_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +248,7 @@ def merge_period_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_ledger_with_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agreement and month: ledger total by stored label against the billing-period total."""
-    matched = match_agreements(spark, base_dir)
+    matched = checkpointed(match_agreements(spark, base_dir))
     stored = (matched.groupBy("agreement_id", "year", "month", "recorded_at", "internal_record_id")
               .agg(F.max_by("recorded_bytes", F.struct("msg_partition", "msg_offset")).alias("recorded_bytes")))
     label = stored.groupBy("agreement_id", "year", "month").agg(F.sum("recorded_bytes").alias("label_bytes"))
@@ -267,7 +285,7 @@ def split_late_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     on-time ones count in notifications.
     """
     from bytemeter.operators.ordering import with_running_max
-    usage = decoded_usage(spark, base_dir)
+    usage = checkpointed(decoded_usage(spark, base_dir))
     seen = with_running_max(usage.select("msg_partition", "msg_offset", "recorded_at"), ["msg_partition"],
                             ["msg_offset"], "recorded_at", "seen_before", inclusive=False)
     periods = metering.assign_billing_periods(

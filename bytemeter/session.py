@@ -67,6 +67,19 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` computed once and stored in the session's checkpoint folder.
+
+    Used where several branches of one job read the same expensive
+    intermediate result: the lineage is cut, later branches read the stored
+    rows, and a lost executor does not send the job back to the sources.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -14,10 +14,22 @@ LEDGER_CORRECTIONS = "ledger_corrections"
 USAGE_REQUESTS = "usage_requests"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The dataset ``<base_dir>/<name>.parquet``; filters and projections reach the scan."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: tuple[str, ...] = ()) -> DataFrame:
+    """The dataset ``<base_dir>/<name>.parquet``; filters and projections reach the scan.
+
+    With ``spread`` (identity columns), a table that the scan splits into
+    fewer partitions than the session has cores (for example one large row
+    group) is hash-partitioned on those columns, so CPU-heavy decoding uses
+    every core and a retried task sees the same rows. Large tables of many
+    files and row groups already scan in parallel and are left as they are.
+    """
     configure(spark)
-    return spark.read.parquet(join_path(base_dir, f"{name}.parquet"))
+    df = spark.read.parquet(join_path(base_dir, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *spread)
+    return df
 
 
 def table_path(base_dir: str, name: str) -> str:
