@@ -34,3 +34,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (none if it is missing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a marker); parents are created as needed."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

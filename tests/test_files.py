@@ -115,3 +115,19 @@ def test_import_stream_reads_each_new_file_once(spark, scratch):
                         trigger={"availableNow": True}).awaitTermination()
     assert sorted(r.file_name for r in spark.read.parquet(topic).collect()) == ["idr_1.csv", "idr_2.csv"]
     assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["fields"]
+
+
+def test_agreement_json_round_trips(spark):
+    rows = [(0, 0, "ca9681a2-d5fd-47bc-91bc-34ca6d26b6c5", "48000000001", dt.datetime(2019, 12, 22, 16, 33, 53),
+             dt.datetime(2019, 12, 31, 23), "Europe/Warsaw", 5368709120),
+            (0, 1, "0d18cd22-af24-4638-bf2e-003f78eadcbd", "49", dt.datetime(2024, 3, 10, 7, 30, 0, 250000),
+             dt.datetime(2024, 3, 10, 8), "America/New_York", 0),
+            (0, 2, "5123d4c3-0511-4797-ae15-00c975eaf16d", "50", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1),
+             "IRRELEVANT", 1)]
+    agreements = spark.createDataFrame(rows, "msg_partition int, msg_offset long, agreement_id string, msisdn string, "
+                                             "signed_at timestamp, service_start_at timestamp, "
+                                             "billing_period_time_zone string, max_bytes_in_billing_period long")
+    env = messages.publish_agreements(agreements)
+    assert env.count() == 2
+    back = decoding.decode_agreement_messages(env).orderBy("msg_offset").collect()
+    assert [tuple(r) for r in back] == rows[:2]
