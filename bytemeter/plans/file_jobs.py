@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bytemeter.functions.zoned_time import local_time, render_zoned_time, truncate_to_millis
 from bytemeter.operators import messages
 from bytemeter.plans import usage_jobs
-from bytemeter.session import join_path, new_work_path
+from bytemeter.session import checkpointed, join_path, new_work_path
 from bytemeter.sources import files, fs
 from bytemeter.sources.tables import USAGE_LINES, read_table
 from bytemeter.sources.topics import envelope
@@ -235,7 +235,8 @@ def meter_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from bytemeter.operators import matching, metering
     ids = ("file_name", "line_no")
-    usage = _parsed_with_ids(spark, base_dir)
-    matched = matching.match_agreements(usage, usage_jobs.decoded_agreements(spark, base_dir), id_columns=ids)
+    usage = checkpointed(_parsed_with_ids(spark, base_dir))
+    matched = checkpointed(
+        matching.match_agreements(usage, usage_jobs.decoded_agreements(spark, base_dir), id_columns=ids))
     return metering.usage_notifications(metering.assign_billing_periods(matched), metering.usage_clock(usage),
                                         id_columns=ids)

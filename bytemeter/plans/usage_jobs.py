@@ -197,7 +197,8 @@ def assign_billing_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative bytes of each record within its agreement's billing period."""
-    return metering.running_usage(billing_periods(spark, base_dir)).select(
+    periods, _ = matched_once(spark, base_dir)
+    return metering.running_usage(periods).select(
         "msg_partition", "msg_offset", "agreement_id", "period_start", "position", "running_bytes")
 
 
@@ -208,7 +209,8 @@ def period_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_plan_crossing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agreement and period, the first record at which usage reaches the plan."""
-    return metering.first_plan_crossing(metering.running_usage(billing_periods(spark, base_dir)))
+    periods, _ = matched_once(spark, base_dir)
+    return metering.first_plan_crossing(metering.running_usage(periods))
 
 
 def filter_plan_reached(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +242,7 @@ def open_period_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_period_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Period totals built as two partial totals (even and odd offsets) and merged."""
-    periods = billing_periods(spark, base_dir)
+    periods, _ = matched_once(spark, base_dir)
     even = metering.period_usage(periods.where(F.col("msg_offset") % 2 == 0))
     odd = metering.period_usage(periods.where(F.col("msg_offset") % 2 == 1))
     return metering.merge_period_usage(even, odd)
