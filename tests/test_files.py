@@ -25,6 +25,7 @@ def test_only_the_name_decides_eligibility(spark):
 
 
 def test_line_parsing_and_reasons(spark):
+    # Lines made up for the test; most are deliberately bad.
     df = lines_df(spark, [
         ("f", 1, GOOD),
         ("f", 2, "id;2020-01-01T07:00Z;48"),                    # three fields
@@ -63,6 +64,7 @@ def test_reads_real_files_with_odd_lines(spark, scratch):
 
 
 def test_bad_lines_fail_the_import_by_default(spark):
+    # A deliberately broken line, made up for the test.
     df = lines_df(spark, [("f", 1, GOOD), ("f", 2, "broken")])
     with pytest.raises(Exception, match="bad usage line"):
         import_envelopes(files.classify_usage_lines(df)).collect()
