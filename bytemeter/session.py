@@ -53,14 +53,17 @@ def build_session(app_name: str = "bytemeter", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    the session has none (local runs and tests) a fresh temporary folder is
-    made and registered as the checkpoint folder.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local session without one (local runs and tests) gets a fresh temporary
+    folder; on a cluster a machine-local folder would not be shared, so the
+    setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="bytemeter-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
