@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.billing import period_end, period_start
 from bytemeter.functions.zoned_time import is_region_zone
-from bytemeter.operators.ordering import with_group_positions
+from bytemeter.operators.ordering import chunk_prefix, positions_from_prefix, with_group_positions
 from bytemeter.schemas import (
     BILLING_PERIOD_CLOSED,
     DATA_PLAN_EXCEEDED,
@@ -145,10 +145,20 @@ def usage_notifications(periods: DataFrame, clock: Column, id_columns=DEFAULT_ID
     first crossing, carrying the running sum there, and one
     BILLING_PERIOD_CLOSED row with the full total once the period has ended.
     """
-    alerts = (first_plan_crossing(running_usage(periods, id_columns, chunk_seconds))
-              .withColumn("type", F.lit(DATA_PLAN_EXCEEDED)))
-    closed = (closed_period_totals(period_usage(periods, id_columns), clock)
-              .withColumn("type", F.lit(BILLING_PERIOD_CLOSED)))
+    # One per-chunk table serves both outputs: its prefix gives the running
+    # sums, and summed over a period it gives the closing totals.
+    rows = periods.withColumn("_chunk", _chunk(chunk_seconds))
+    chunks = rows.groupBy(*GROUP, "_chunk").agg(
+        F.count(F.lit(1)).alias("_chunk_rows"), F.sum("recorded_bytes").alias("_chunk_sum"),
+        F.max(_last_row(id_columns)).alias("_chunk_last"))
+    running = positions_from_prefix(rows, chunk_prefix(chunks, GROUP, "recorded_bytes"), GROUP,
+                                    _order_struct(id_columns), "recorded_bytes", running="running_bytes")
+    alerts = first_plan_crossing(running).withColumn("type", F.lit(DATA_PLAN_EXCEEDED))
+    totals = (chunks.groupBy(*GROUP)
+              .agg(F.sum("_chunk_sum").alias("_total"), F.sum("_chunk_rows").alias("_records"),
+                   F.max("_chunk_last").alias("_last"))
+              .select(*_period_total_columns("_last", F.col("_total"), F.col("_records"))))
+    closed = closed_period_totals(totals, clock).withColumn("type", F.lit(BILLING_PERIOD_CLOSED))
     return alerts.select(*NOTIFICATION_COLUMNS).unionByName(closed.select(*NOTIFICATION_COLUMNS))
 
 

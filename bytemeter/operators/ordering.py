@@ -35,6 +35,34 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
             .drop("_range", "_local", "_before"))
 
 
+def chunk_prefix(chunk_totals: DataFrame, group: list[str], sum_column: str | None = None) -> DataFrame:
+    """Per chunk, the rows (and sum) of the group's earlier chunks.
+
+    ``chunk_totals`` has the group columns, ``_chunk``, ``_chunk_rows`` and,
+    with ``sum_column``, ``_chunk_sum``. The window runs on this small table
+    only: one row per chunk.
+    """
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cols = [F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_rows_before")]
+    if sum_column:
+        cols.append(F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_sum_before"))
+    return chunk_totals.select(*group, "_chunk", *cols)
+
+
+def positions_from_prefix(rows: DataFrame, prefix: DataFrame, group: list[str], order: list[Column],
+                          sum_column: str | None = None, position: str = "position",
+                          running: str = "running_sum") -> DataFrame:
+    """Positions (and running sums) of ``rows`` (with ``_chunk``) from a chunk prefix."""
+    within = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    out = (rows.join(prefix, [*group, "_chunk"])
+           .withColumn(position, (F.col("_rows_before") + F.row_number().over(within)).cast("long")))
+    if sum_column:
+        out = out.withColumn(running, (F.col("_sum_before") + F.sum(sum_column).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
+        out = out.drop("_sum_before")
+    return out.drop("_chunk", "_rows_before")
+
+
 def with_group_positions(df: DataFrame, group: list[str], order: list[Column], chunk: Column,
                          sum_column: str | None = None, position: str = "position",
                          running: str = "running_sum") -> DataFrame:
@@ -55,20 +83,8 @@ def with_group_positions(df: DataFrame, group: list[str], order: list[Column], c
     aggs = [F.count(F.lit(1)).alias("_chunk_rows")]
     if sum_column:
         aggs.append(F.sum(sum_column).alias("_chunk_sum"))
-    chunk_totals = rows.groupBy(*group, "_chunk").agg(*aggs)
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix_cols = [F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_rows_before")]
-    if sum_column:
-        prefix_cols.append(F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_sum_before"))
-    prefix = chunk_totals.select(*group, "_chunk", *prefix_cols)
-    within = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    out = (rows.join(prefix, [*group, "_chunk"])
-           .withColumn(position, (F.col("_rows_before") + F.row_number().over(within)).cast("long")))
-    if sum_column:
-        out = out.withColumn(running, (F.col("_sum_before") + F.sum(sum_column).over(
-            within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
-        out = out.drop("_sum_before")
-    return out.drop("_chunk", "_rows_before")
+    prefix = chunk_prefix(rows.groupBy(*group, "_chunk").agg(*aggs), group, sum_column)
+    return positions_from_prefix(rows, prefix, group, order, sum_column, position, running)
 
 
 def with_running_max(df: DataFrame, group: list[str], order: list[str], value: str, name: str,
