@@ -93,6 +93,8 @@ def publish_batch(spark: SparkSession, df: DataFrame, topic: str, batch: str) ->
         target = join_path(topic, f"batch-{batch}-{k:05d}.parquet")
         if not fs.exists(spark, target):
             fs.rename(spark, path, target)
+    # The staging folder was written above, in this call.
+    fs.remove_tree(spark, staging)
 
 
 def publish_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +191,8 @@ def export_usage_files(usage: DataFrame, folder: str, files_count: int, first_se
             name = f"idr_{seq}_{first_dates[file_no]}_{uuid.uuid4()}.csv"
             fs.rename(spark, part, join_path(folder, name))
             names.append(name)
+    # The staging folder was written above, in this call.
+    fs.remove_tree(spark, staging)
     return names
 
 

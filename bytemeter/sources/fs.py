@@ -53,3 +53,9 @@ def touch(spark: SparkSession, path: str) -> None:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

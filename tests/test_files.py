@@ -82,8 +82,7 @@ def test_export_then_import_round_trips(spark, scratch):
     folder = os.path.join(scratch, "out")
     names = export_usage_files(usage, folder, files_count=2)
     assert all(n.startswith("idr_") and n.endswith(".csv") for n in names)
-    assert not [n for n in os.listdir(folder) if n.startswith("tmp_") and os.listdir(os.path.join(folder, n))
-                and any(f.endswith(".txt") for f in os.listdir(os.path.join(folder, n)))]
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == sorted(names)
     back = files.parse_usage_lines(files.read_usage_files(spark, folder))
     assert sorted(back.select(*usage.columns).collect()) == sorted(usage.collect())
 
