@@ -244,3 +244,32 @@ def meter_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
         matching.match_agreements(usage, usage_jobs.decoded_agreements(spark, base_dir), id_columns=ids))
     return metering.usage_notifications(metering.assign_billing_periods(matched), metering.usage_clock(usage),
                                         id_columns=ids)
+
+
+# Reference SQL (DuckDB dialect) of line parsing, built on the same rules.
+def _line_sql(select: str, where: str) -> str:
+    from bytemeter.plans.usage_sql import _instant, _zone
+    return f"""
+WITH eligible AS (
+  SELECT file_name, line_no, line, string_split(line, ';') AS f FROM usage_lines
+  WHERE NOT (starts_with(file_name, 'tmp') OR starts_with(file_name, '.') OR starts_with(file_name, '_')
+             OR ends_with(file_name, '._COPYING_'))
+), parsed AS (
+  SELECT *, {_instant("f[2]")} AS recorded_at, {_zone("f[2]")} AS recorded_zone,
+         CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]+$') THEN try_cast(f[4] AS BIGINT) END AS recorded_bytes
+  FROM eligible
+), classified AS (
+  SELECT *, CASE WHEN len(f) < 4 THEN 'fields' WHEN recorded_at IS NULL THEN 'time'
+                 WHEN recorded_bytes IS NULL THEN 'bytes' END AS reason
+  FROM parsed
+)
+SELECT {select} FROM classified WHERE {where}"""
+
+
+PARSE_USAGE_LINES_SQL = _line_sql(
+    "file_name, line_no, f[1] AS external_id, recorded_at, recorded_zone, f[3] AS msisdn, recorded_bytes",
+    "reason IS NULL")
+ASSIGN_INTERNAL_IDS_SQL = _line_sql(
+    "file_name, line_no, f[1] AS external_id, recorded_at, recorded_zone, f[3] AS msisdn, recorded_bytes, "
+    "f[1] AS internal_id", "reason IS NULL")
+QUARANTINE_USAGE_LINES_SQL = _line_sql("file_name, line_no, line, reason", "reason IS NOT NULL")

@@ -70,3 +70,7 @@ UNION ALL
 SELECT l.agreement_id, l.year, l.month, l.recorded_at, l.internal_record_id, l.recorded_bytes
 FROM ledger_rows l ANTI JOIN (SELECT * FROM winners WHERE nth = 1) w
   USING (agreement_id, year, month, recorded_at, internal_record_id)"""
+
+SCAN_LEDGER_SQL = "SELECT * FROM ledger_rows"
+
+TRUNCATE_LEDGER_SQL = "SELECT * FROM ledger_rows WHERE false"

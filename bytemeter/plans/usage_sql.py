@@ -242,3 +242,140 @@ kept AS (SELECT *, lead(service_start_at) OVER (PARTITION BY msisdn ORDER BY ser
          FROM best_per_start WHERE rn = 1)
 SELECT msisdn, agreement_id, msg_partition, msg_offset, service_start_at AS valid_after, next_start AS valid_until
 FROM kept"""
+
+QUARANTINE_AGREEMENT_MESSAGES_SQL = ("WITH " + DECODE_CTES +
+                                     "\nSELECT msg_partition, msg_offset, msg_value, reason FROM a_reason "
+                                     "WHERE reason IS NOT NULL")
+
+LABEL_BILLING_MONTH_SQL = "WITH " + DECODE_CTES + f""",
+labelled AS (
+  SELECT msg_partition, msg_offset, {_local("recorded_at - INTERVAL 1 SECOND", "recorded_zone")} AS local_time
+  FROM usage_decoded
+)
+SELECT msg_partition, msg_offset, CAST(year(local_time) AS SMALLINT) AS year,
+       CAST(month(local_time) AS TINYINT) AS month
+FROM labelled WHERE local_time IS NOT NULL"""
+
+NORMALIZE_ZONED_TIMES_SQL = "WITH " + DECODE_CTES + f""",
+texts AS (
+  SELECT msg_partition, msg_offset, json_extract_string(s, '$.recordedAt') AS text FROM u_obj
+  WHERE coalesce(json_type(s, '$.recordedAt') = 'VARCHAR', false)
+)
+SELECT msg_partition, msg_offset, text, {_instant("text")} AS instant,
+       CASE WHEN {_instant("text")} IS NOT NULL THEN {_zone("text")} END AS zone
+FROM texts"""
+
+REDELIVERED_USAGE_SQL = "WITH " + DECODE_CTES + """,
+groups AS (
+  SELECT internal_id, recorded_at, count(*) AS copies, count(DISTINCT recorded_bytes) AS distinct_bytes
+  FROM usage_decoded GROUP BY internal_id, recorded_at HAVING count(*) > 1
+), ranked AS (
+  SELECT internal_id, recorded_at, msg_partition, msg_offset,
+         row_number() OVER (PARTITION BY internal_id, recorded_at ORDER BY msg_partition, msg_offset) AS first_n,
+         row_number() OVER (PARTITION BY internal_id, recorded_at
+                            ORDER BY msg_partition DESC, msg_offset DESC) AS last_n
+  FROM usage_decoded
+)
+SELECT g.internal_id, g.recorded_at, g.copies, g.distinct_bytes,
+       f.msg_partition AS first_partition, f.msg_offset AS first_offset,
+       l.msg_partition AS last_partition, l.msg_offset AS last_offset
+FROM groups g
+JOIN ranked f ON f.internal_id = g.internal_id AND f.recorded_at = g.recorded_at AND f.first_n = 1
+JOIN ranked l ON l.internal_id = g.internal_id AND l.recorded_at = g.recorded_at AND l.last_n = 1"""
+
+REISSUED_AGREEMENTS_SQL = "WITH " + DECODE_CTES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id ORDER BY msg_partition, msg_offset) AS first_n,
+            row_number() OVER (PARTITION BY agreement_id ORDER BY msg_partition DESC, msg_offset DESC) AS last_n
+  FROM agreements_decoded
+)
+SELECT agreement_id, count(*) AS messages,
+       count(DISTINCT (msisdn, signed_at, service_start_at, billing_period_time_zone,
+                       max_bytes_in_billing_period)) AS versions,
+       max(CASE WHEN first_n = 1 THEN max_bytes_in_billing_period END) AS first_cap,
+       max(CASE WHEN last_n = 1 THEN max_bytes_in_billing_period END) AS last_cap
+FROM ranked GROUP BY agreement_id HAVING count(*) > 1"""
+
+BATCH_SUMMARY_SQL = "WITH " + DECODE_CTES + """,
+per_id AS (
+  SELECT agreement_id, count(*) AS messages,
+         arg_min(msg_partition, (msg_partition, msg_offset)) AS first_p,
+         arg_min(msg_offset, (msg_partition, msg_offset)) AS first_o
+  FROM agreements_decoded GROUP BY agreement_id
+)
+SELECT agreement_id, messages, row_number() OVER (ORDER BY first_p, first_o) AS first_seen FROM per_id"""
+
+MATCH_RATE_BY_MONTH_SQL = "WITH " + MATCH_CTES + """
+SELECT CAST(year(recorded_at) AS INTEGER) AS year, CAST(month(recorded_at) AS INTEGER) AS month,
+       count(agreement_id) AS matched_records,
+       CAST(coalesce(sum(CASE WHEN agreement_id IS NOT NULL THEN recorded_bytes END), 0) AS BIGINT) AS matched_bytes,
+       count(*) - count(agreement_id) AS unmatched_records,
+       CAST(coalesce(sum(CASE WHEN agreement_id IS NULL THEN recorded_bytes END), 0) AS BIGINT) AS unmatched_bytes
+FROM joined GROUP BY ALL"""
+
+SUBSCRIBER_AGREEMENT_GAPS_SQL = "WITH " + MATCH_CTES + """
+SELECT msisdn, count(*) AS records, CAST(sum(recorded_bytes) AS BIGINT) AS bytes,
+       min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at,
+       msisdn IN (SELECT msisdn FROM agreements_decoded) AS has_agreement
+FROM joined WHERE agreement_id IS NULL GROUP BY msisdn"""
+
+OPEN_PERIOD_STATUS_SQL = "WITH " + PERIOD_CTES + """,
+open_periods AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id ORDER BY period_start DESC) AS nth
+  FROM period_totals WHERE NOT (period_end <= (SELECT t FROM clock))
+)
+SELECT agreement_id, period_start, period_end, total_recorded_bytes, max_bytes_in_billing_period,
+       CASE WHEN max_bytes_in_billing_period <> 0
+            THEN CAST(total_recorded_bytes AS DOUBLE) / CAST(max_bytes_in_billing_period AS DOUBLE) END
+         AS used_fraction,
+       total_recorded_bytes >= max_bytes_in_billing_period AS reached
+FROM open_periods WHERE nth = 1"""
+
+MERGE_PERIOD_USAGE_SQL = PERIOD_USAGE_SQL
+
+RECONCILE_LEDGER_WITH_PERIODS_SQL = "WITH " + PERIOD_CTES + """,
+stored AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id, year, month, recorded_at, internal_record_id
+                               ORDER BY msg_partition DESC, msg_offset DESC) AS nth
+  FROM matched
+), label_side AS (
+  SELECT agreement_id, year, month, sum(recorded_bytes) AS label_bytes FROM stored WHERE nth = 1 GROUP BY ALL
+), period_side AS (
+  SELECT agreement_id,
+         CAST(year(timezone(billing_period_time_zone, timezone('UTC', period_start))) AS SMALLINT) AS year,
+         CAST(month(timezone(billing_period_time_zone, timezone('UTC', period_start))) AS TINYINT) AS month,
+         sum(total_recorded_bytes) AS period_bytes
+  FROM period_totals GROUP BY ALL
+)
+SELECT agreement_id, year, month, CAST(coalesce(label_bytes, 0) AS BIGINT) AS label_bytes,
+       CAST(coalesce(period_bytes, 0) AS BIGINT) AS period_bytes,
+       CAST(coalesce(period_bytes, 0) - coalesce(label_bytes, 0) AS BIGINT) AS difference
+FROM label_side FULL OUTER JOIN period_side USING (agreement_id, year, month)"""
+
+INGEST_LEDGER_BATCH_SQL = "WITH " + MATCH_CTES + """,
+new_rows AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id, year, month, recorded_at, internal_record_id
+                               ORDER BY msg_partition DESC, msg_offset DESC) AS nth
+  FROM matched
+)
+SELECT agreement_id, year, month, recorded_at, internal_record_id, recorded_bytes FROM new_rows WHERE nth = 1
+UNION ALL
+SELECT l.agreement_id, l.year, l.month, l.recorded_at, l.internal_record_id, l.recorded_bytes
+FROM ledger_rows l ANTI JOIN (SELECT * FROM new_rows WHERE nth = 1) n
+  USING (agreement_id, year, month, recorded_at, internal_record_id)"""
+
+RELABEL_LEDGER_SQL = "WITH " + DECODE_CTES + f""",
+first_zone AS (
+  SELECT agreement_id, billing_period_time_zone AS zone,
+         row_number() OVER (PARTITION BY agreement_id ORDER BY msg_partition, msg_offset) AS nth
+  FROM agreements_decoded
+), labelled AS (
+  SELECT l.agreement_id, l.recorded_at, l.internal_record_id, l.year AS stored_year, l.month AS stored_month,
+         {_local("timezone('UTC', l.recorded_at) - INTERVAL 1 SECOND", "z.zone")} AS local_time
+  FROM ledger_rows l JOIN first_zone z ON z.agreement_id = l.agreement_id AND z.nth = 1
+)
+SELECT agreement_id, recorded_at, internal_record_id, stored_year, stored_month,
+       CAST(year(local_time) AS SMALLINT) AS year, CAST(month(local_time) AS TINYINT) AS month
+FROM labelled
+WHERE local_time IS NOT NULL
+  AND (year(local_time) <> stored_year OR month(local_time) <> stored_month)"""
