@@ -379,3 +379,14 @@ SELECT agreement_id, recorded_at, internal_record_id, stored_year, stored_month,
 FROM labelled
 WHERE local_time IS NOT NULL
   AND (year(local_time) <> stored_year OR month(local_time) <> stored_month)"""
+
+USAGE_WATERMARK_SQL = "WITH " + DECODE_CTES + """
+SELECT msg_partition, msg_offset, recorded_at,
+       max(recorded_at) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS watermark
+FROM usage_decoded"""
+
+CONSUME_USAGE_TOPIC_SQL = "SELECT msg_partition, msg_offset, msg_key, msg_value, msg_time FROM usage_messages"
+
+CONSUME_AGREEMENTS_TOPIC_SQL = ("SELECT msg_partition, msg_offset, msg_key, msg_value, msg_time "
+                                "FROM agreement_messages")
