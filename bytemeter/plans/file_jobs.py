@@ -247,10 +247,10 @@ def meter_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) of line parsing, built on the same rules.
-def _line_sql(select: str, where: str) -> str:
+def _line_ctes() -> str:
     from bytemeter.plans.usage_sql import _instant, _zone
     return f"""
-WITH eligible AS (
+eligible AS (
   SELECT file_name, line_no, line, string_split(line, ';') AS f FROM usage_lines
   WHERE NOT (starts_with(file_name, 'tmp') OR starts_with(file_name, '.') OR starts_with(file_name, '_')
              OR ends_with(file_name, '._COPYING_'))
@@ -262,8 +262,23 @@ WITH eligible AS (
   SELECT *, CASE WHEN len(f) < 4 THEN 'fields' WHEN recorded_at IS NULL THEN 'time'
                  WHEN recorded_bytes IS NULL THEN 'bytes' END AS reason
   FROM parsed
-)
-SELECT {select} FROM classified WHERE {where}"""
+)"""
+
+
+def _line_sql(select: str, where: str) -> str:
+    return "WITH " + _line_ctes() + f"\nSELECT {select} FROM classified WHERE {where}"
+
+
+def _meter_usage_files_sql() -> str:
+    from bytemeter.plans import usage_sql
+    usage = """,
+usage_decoded AS (
+  SELECT file_name AS msg_partition, line_no AS msg_offset, f[1] AS external_id, recorded_at, recorded_zone,
+         f[3] AS msisdn, recorded_bytes, f[1] AS internal_id
+  FROM classified WHERE reason IS NULL
+)"""
+    return ("WITH " + _line_ctes() + usage + "," + usage_sql.AGREEMENT_DECODE_CTES + "," + usage_sql.MATCH_BODY
+            + "," + usage_sql.PERIOD_BODY + usage_sql.NOTIFICATIONS_SELECT)
 
 
 PARSE_USAGE_LINES_SQL = _line_sql(
@@ -273,3 +288,5 @@ ASSIGN_INTERNAL_IDS_SQL = _line_sql(
     "file_name, line_no, f[1] AS external_id, recorded_at, recorded_zone, f[3] AS msisdn, recorded_bytes, "
     "f[1] AS internal_id", "reason IS NULL")
 QUARANTINE_USAGE_LINES_SQL = _line_sql("file_name, line_no, line, reason", "reason IS NOT NULL")
+
+METER_USAGE_FILES_SQL = _meter_usage_files_sql()

@@ -55,7 +55,7 @@ def _is_region(zone: str) -> str:
 
 _USAGE_FIELDS = ["externalId", "recordedAt", "msisdn", "internalId"]
 
-DECODE_CTES = f"""
+USAGE_DECODE_CTES = f"""
 u_raw AS (
   SELECT msg_partition, msg_offset, msg_value, decode(msg_value) AS s FROM usage_messages
 ), u_valid AS (
@@ -84,7 +84,10 @@ u_raw AS (
   SELECT msg_partition, msg_offset, external_id, recorded_at, recorded_zone, msisdn,
          CAST(bytes_text AS BIGINT) AS recorded_bytes, internal_id
   FROM u_reason WHERE reason IS NULL
-), a_raw AS (
+)"""
+
+AGREEMENT_DECODE_CTES = f"""
+a_raw AS (
   SELECT msg_partition, msg_offset, msg_value, decode(msg_value) AS s FROM agreement_messages
 ), a_valid AS (
   SELECT *, CASE WHEN json_valid(s) THEN s END AS js FROM a_raw
@@ -118,7 +121,9 @@ u_raw AS (
   FROM a_reason WHERE reason IS NULL
 )"""
 
-MATCH_CTES = DECODE_CTES + f""",
+DECODE_CTES = USAGE_DECODE_CTES + "," + AGREEMENT_DECODE_CTES
+
+MATCH_BODY = f"""
 best_per_start AS (
   SELECT *, row_number() OVER (PARTITION BY msisdn, service_start_at
                                ORDER BY signed_at DESC, msg_partition, msg_offset) AS rn
@@ -143,7 +148,9 @@ best_per_start AS (
   FROM joined WHERE agreement_id IS NOT NULL
 )"""
 
-PERIOD_CTES = MATCH_CTES + f""",
+MATCH_CTES = DECODE_CTES + "," + MATCH_BODY
+
+PERIOD_BODY = f"""
 periods AS (
   SELECT *,
     timezone('UTC', timezone(billing_period_time_zone,
@@ -177,6 +184,8 @@ periods AS (
   SELECT max(recorded_at) AS t FROM usage_decoded
 )"""
 
+PERIOD_CTES = MATCH_CTES + "," + PERIOD_BODY
+
 DECODE_USAGE_MESSAGES_SQL = "WITH " + DECODE_CTES + "\nSELECT * FROM usage_decoded"
 
 QUARANTINE_USAGE_MESSAGES_SQL = ("WITH " + DECODE_CTES +
@@ -196,7 +205,7 @@ PERIOD_USAGE_SQL = "WITH " + PERIOD_CTES + "\nSELECT * FROM period_totals"
 CLOSED_PERIOD_TOTALS_SQL = ("WITH " + PERIOD_CTES +
                             "\nSELECT * FROM period_totals WHERE period_end <= (SELECT t FROM clock)")
 
-USAGE_NOTIFICATIONS_SQL = "WITH " + PERIOD_CTES + """
+NOTIFICATIONS_SELECT = """
 SELECT agreement_id, period_start, period_end, 'DATA_PLAN_EXCEEDED' AS type, year, month,
        recorded_at AS latest_recorded_at, internal_record_id AS latest_internal_record_id,
        running_bytes AS total_recorded_bytes, billing_period_time_zone, max_bytes_in_billing_period
@@ -207,6 +216,8 @@ SELECT agreement_id, period_start, period_end, 'BILLING_PERIOD_CLOSED' AS type,
        max_bytes_in_billing_period
 FROM period_totals WHERE period_end <= (SELECT t FROM clock)"""
 
+USAGE_NOTIFICATIONS_SQL = "WITH " + PERIOD_CTES + NOTIFICATIONS_SELECT
+
 PROJECT_MATCHED_RECORDS_SQL = MATCH_AGREEMENTS_SQL
 
 FILTER_PLAN_REACHED_SQL = ("WITH " + PERIOD_CTES +
