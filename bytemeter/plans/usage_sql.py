@@ -401,3 +401,29 @@ CONSUME_USAGE_TOPIC_SQL = "SELECT msg_partition, msg_offset, msg_key, msg_value,
 
 CONSUME_AGREEMENTS_TOPIC_SQL = ("SELECT msg_partition, msg_offset, msg_key, msg_value, msg_time "
                                 "FROM agreement_messages")
+
+NOTIFICATION_VALUE = """'{' || chr(10)
+  || '  "agreementId" : ' || to_json(agreement_id) || ',' || chr(10)
+  || '  "year" : ' || year || ',' || chr(10)
+  || '  "month" : ' || month || ',' || chr(10)
+  || '  "latestRecordedAt" : "' || strftime(latest_recorded_at, '%a %b %d %H:%M:%S UTC %Y') || '",' || chr(10)
+  || '  "latestInternalRecordId" : ' || to_json(latest_internal_record_id) || ',' || chr(10)
+  || '  "totalRecordedBytes" : ' || total_recorded_bytes || ',' || chr(10)
+  || '  "billingPeriodTimeZone" : ' || to_json(billing_period_time_zone) || ',' || chr(10)
+  || '  "maxBytesInBillingPeriod" : ' || max_bytes_in_billing_period || ',' || chr(10)
+  || '  "type" : ' || to_json(type) || chr(10) || '}'"""
+
+ENCODE_NOTIFICATION_MESSAGES_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIONS_SELECT + ")\n"
+                                    "SELECT agreement_id, period_start, type, " + NOTIFICATION_VALUE +
+                                    " AS value FROM notes")
+
+PUBLISH_NOTIFICATIONS_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIONS_SELECT + ")\n"
+                             "SELECT agreement_id, period_start, type, encode(agreement_id) AS msg_key, "
+                             "encode(" + NOTIFICATION_VALUE + ") AS msg_value, "
+                             "period_end - INTERVAL 1 MILLISECOND AS msg_time FROM notes")
+
+PLAN_EXCEEDED_STREAM_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIONS_SELECT + ")\n"
+                            "SELECT * FROM notes WHERE type = 'DATA_PLAN_EXCEEDED'")
+
+PERIOD_CLOSED_STREAM_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIONS_SELECT + ")\n"
+                            "SELECT * FROM notes WHERE type = 'BILLING_PERIOD_CLOSED'")
