@@ -83,7 +83,9 @@ def _daily_rows(agreements: DataFrame, start: str, months: int) -> DataFrame:
               .agg(F.min_by(F.struct("msisdn", "service_start_at", "billing_period_time_zone"),
                             F.struct("msg_partition", "msg_offset")).alias("a"))
               .select("agreement_id", "a.*"))
-    days = per_id.select("*", F.explode(F.sequence(first_k.cast("long"), last_k.cast("long"))).alias("k"))
+    # sequence() counts down when start > stop, so an empty span must give no days.
+    days = per_id.select("*", F.explode(F.when(first_k <= last_k, F.sequence(first_k.cast("long"),
+                                                                             last_k.cast("long")))).alias("k"))
     return days.withColumn(
         "recorded_at", F.timestamp_micros(F.unix_micros("service_start_at") + F.col("k") * F.lit(DAY_US)))
 

@@ -58,3 +58,21 @@ def test_usage_notifications(spark, tables):
     closed = {(r.agreement_id, _utc(r.period_start)): r.total_recorded_bytes
               for r in usage_jobs.closed_period_totals(spark, tables["folder"]).collect()}
     assert closed == {(k[0], k[1]): v[4] for k, v in tables["notes"].items() if k[2] == "BILLING_PERIOD_CLOSED"}
+
+
+def test_late_records_are_those_whose_period_closed_before_they_arrived(spark, scratch):
+    from helpers import agreement_json, envelopes, usage_json, uuid_n
+    from bytemeter.schemas import ENVELOPE
+
+    a = envelopes(spark, [agreement_json(uuid_n(1, "a"), "m", "2019-12-01T00:00Z",
+                                         "2020-01-01T00:00+01:00[Europe/Warsaw]")])
+    days = ["2020-01-20", "2020-02-02", "2020-02-03", "2020-01-25"]
+    u = envelopes(spark, [usage_json(uuid_n(n), f"{d}T12:00+01:00[Europe/Warsaw]", "m", 10)
+                          for n, d in enumerate(days)])
+    # A second partition whose clock is still in January.
+    u2 = envelopes(spark, [usage_json(uuid_n(9), "2020-01-26T12:00+01:00[Europe/Warsaw]", "m", 10)], partition=1)
+    a.write.parquet(os.path.join(scratch, "agreement_messages.parquet"))
+    u.unionByName(u2).select(*[f.name for f in ENVELOPE.fields]).write.parquet(
+        os.path.join(scratch, "usage_messages.parquet"))
+    got = {(r.msg_partition, r.msg_offset): r.late for r in usage_jobs.split_late_usage(spark, scratch).collect()}
+    assert got == {(0, 0): False, (0, 1): False, (0, 2): False, (0, 3): True, (1, 0): False}
