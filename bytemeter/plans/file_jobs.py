@@ -290,3 +290,20 @@ ASSIGN_INTERNAL_IDS_SQL = _line_sql(
 QUARANTINE_USAGE_LINES_SQL = _line_sql("file_name, line_no, line, reason", "reason IS NOT NULL")
 
 METER_USAGE_FILES_SQL = _meter_usage_files_sql()
+
+
+def _encoded_lines_sql(select: str) -> str:
+    from bytemeter.plans import usage_sql
+    usage = """,
+usage_parsed AS (
+  SELECT file_name, line_no, f[1] AS external_id, recorded_at, recorded_zone, f[3] AS msisdn, recorded_bytes,
+         f[1] AS internal_id
+  FROM classified WHERE reason IS NULL
+)"""
+    return ("WITH " + _line_ctes() + usage + "\nSELECT file_name, line_no, "
+            + select.format(value=usage_sql.USAGE_VALUE) + " FROM usage_parsed")
+
+
+ENCODE_USAGE_MESSAGES_SQL = _encoded_lines_sql("{value} AS value")
+PUBLISH_USAGE_SQL = _encoded_lines_sql(
+    "encode(msisdn) AS msg_key, encode({value}) AS msg_value, date_trunc('millisecond', recorded_at) AS msg_time")

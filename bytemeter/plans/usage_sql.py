@@ -427,3 +427,53 @@ PLAN_EXCEEDED_STREAM_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIO
 
 PERIOD_CLOSED_STREAM_SQL = ("WITH " + PERIOD_CTES + ", notes AS (" + NOTIFICATIONS_SELECT + ")\n"
                             "SELECT * FROM notes WHERE type = 'BILLING_PERIOD_CLOSED'")
+
+
+def _is_known(zone: str) -> str:
+    return (f"({zone} = 'Z' OR coalesce(regexp_matches({zone}, '^[+-]\\d{{2}}:\\d{{2}}$'), false) "
+            f"OR {zone} IN (SELECT name FROM pg_timezone_names()))")
+
+
+def _render(instant: str, zone: str) -> str:
+    """Zoned time text of a naive UTC instant in a zone, as the encoders write it."""
+    local = _local(instant, zone)
+    micros = f"(((epoch_us({local}) % 1000000) + 1000000) % 1000000)"
+    secs = f"second({local})"
+    fraction = (f"(CASE WHEN {micros} = 0 THEN '' WHEN {micros} % 1000 = 0 "
+                f"THEN '.' || lpad(CAST({micros} // 1000 AS VARCHAR), 3, '0') "
+                f"ELSE '.' || lpad(CAST({micros} AS VARCHAR), 6, '0') END)")
+    seconds_part = (f"(CASE WHEN {secs} = 0 AND {micros} = 0 THEN '' "
+                    f"ELSE ':' || lpad(CAST({secs} AS VARCHAR), 2, '0') || {fraction} END)")
+    off = f"CAST(epoch({local}) - epoch({instant}) AS BIGINT)"
+    offset = (f"(CASE WHEN {off} = 0 THEN 'Z' ELSE (CASE WHEN {off} < 0 THEN '-' ELSE '+' END) "
+              f"|| lpad(CAST(abs({off}) // 3600 AS VARCHAR), 2, '0') || ':' "
+              f"|| lpad(CAST((abs({off}) % 3600) // 60 AS VARCHAR), 2, '0') END)")
+    return (f"(CASE WHEN {_is_known(zone)} THEN strftime({local}, '%Y-%m-%dT%H:%M') || {seconds_part} || {offset} "
+            f"|| (CASE WHEN {_is_region(zone)} THEN '[' || {zone} || ']' ELSE '' END) END)")
+
+
+def _pretty(*pairs: tuple[str, str]) -> str:
+    """Pretty JSON text from (name, SQL expression giving JSON text) pairs."""
+    inner = " || ',' || chr(10) || ".join(f"'  \"{name}\" : ' || {expr}" for name, expr in pairs)
+    return f"('{{' || chr(10) || {inner} || chr(10) || '}}')"
+
+
+AGREEMENT_VALUE = _pretty(
+    ("id", "to_json(agreement_id)"), ("msisdn", "to_json(msisdn)"),
+    ("signedAt", "to_json(" + _render("signed_at", "billing_period_time_zone") + ")"),
+    ("serviceStartAt", "to_json(" + _render("service_start_at", "billing_period_time_zone") + ")"),
+    ("billingPeriodTimeZone", "to_json(billing_period_time_zone)"),
+    ("maxBytesInBillingPeriod", "CAST(max_bytes_in_billing_period AS VARCHAR)"))
+
+ENCODE_AGREEMENT_MESSAGES_SQL = ("WITH " + DECODE_CTES + "\nSELECT msg_partition, msg_offset, " + AGREEMENT_VALUE +
+                                 " AS value FROM agreements_decoded WHERE " + _is_known("billing_period_time_zone"))
+
+PUBLISH_AGREEMENTS_SQL = ("WITH " + DECODE_CTES + "\nSELECT msg_partition, msg_offset, encode(msisdn) AS msg_key, "
+                          "encode(" + AGREEMENT_VALUE + ") AS msg_value, date_trunc('millisecond', signed_at) "
+                          "AS msg_time FROM agreements_decoded WHERE " + _is_known("billing_period_time_zone"))
+
+USAGE_VALUE = _pretty(
+    ("externalId", "to_json(external_id)"),
+    ("recordedAt", "to_json(" + _render("recorded_at", "recorded_zone") + ")"),
+    ("msisdn", "to_json(msisdn)"), ("recordedBytes", "CAST(recorded_bytes AS VARCHAR)"),
+    ("internalId", "to_json(internal_id)"))
