@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter.functions.zoned_time import _col, parse_zoned_time
+from bytemeter.session import configure
 
 # Glob for names that do not start with 'tmp'.
 NOT_TMP_GLOB = "{[!t]*,t,t[!m]*,tm,tm[!p]*}"
@@ -50,6 +51,7 @@ def read_usage_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file is one task, read whole; files are small enough for that and
     line numbers need the whole file.
     """
+    configure(spark)
     files = (spark.read.format("text").option("wholetext", "true")
              .option("pathGlobFilter", NOT_TMP_GLOB).load(folder))
     return _lines_of_files(files)
@@ -58,6 +60,7 @@ def read_usage_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_usage_files_stream(spark: SparkSession, folder: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of eligible files as they appear in the folder (streaming)."""
+    configure(spark)
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("pathGlobFilter", NOT_TMP_GLOB))
     if max_files_per_trigger:

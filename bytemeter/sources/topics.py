@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter.schemas import ENVELOPE
+from bytemeter.session import configure
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -26,6 +27,7 @@ def from_kafka_rows(df: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, location: str, kafka_servers: str | None = None,
                starting_offsets: str = "earliest") -> DataFrame:
     """All messages of a topic as a batch DataFrame of envelopes."""
+    configure(spark)
     if kafka_servers:
         return from_kafka_rows(spark.read.format("kafka")
                                .option("kafka.bootstrap.servers", kafka_servers)
@@ -43,6 +45,7 @@ def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | N
     offsets, or the set of envelope files already read. ``file_glob`` picks
     the topic's files when the folder holds other data too.
     """
+    configure(spark)
     if kafka_servers:
         return from_kafka_rows(spark.readStream.format("kafka")
                                .option("kafka.bootstrap.servers", kafka_servers)
