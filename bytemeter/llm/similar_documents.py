@@ -59,7 +59,11 @@ def prefix_length(n: int, percent: int, shared: int) -> int:
 
 def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets (columns id and shingles, no two sets equal)."""
-    counts = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    shingle = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    # A set shares none of its lone shingles, which bounds how similar it can be to any other.
+    lone = if_small(shingle.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
+                    .groupBy("id").agg(F.count(F.lit(1)).alias("lone")), SMALL)
+    counts = (shingle.agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle"))
     frequent, count = counts["shingle"].to_numpy(), counts["n"].to_numpy()
 
@@ -74,15 +78,18 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
                 known = np.where(frequent[at] == x, count[at], 0)
             order = np.lexsort((x, known))
             cost = known[order[:prefix_length(n, percent, 1)]].sum()
-            need = 1 + min(n // 10, int(cost).bit_length())
+            need = 1 + min(n // 10, int(cost).bit_length() // 4)
             out.append((need, x[order[:prefix_length(n, percent, need)]]))
         return pd.DataFrame(out, columns=["need", "prefix"])
 
-    met = sets.select("id", F.size("shingles").alias("n"), prefixes("shingles").alias("p"))
-    met = checkpointed(met.select("id", "n", "p.need", F.explode("p.prefix").alias("shingle")))
+    size, alone = F.size("shingles"), F.coalesce("lone", F.lit(0))
+    met = (sets.join(lone, "id", "left").where((size - alone) * 100 >= size * percent)
+           .select("id", size.alias("n"), (size - alone).alias("common"), prefixes("shingles").alias("p")))
+    met = checkpointed(met.select("id", "n", "common", "p.need", F.explode("p.prefix").alias("shingle")))
 
-    # First each class is compared with the one it meets most often among the first of each shingle.
-    first = met.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id"), F.col("id").alias("first")))["first"].alias("first"))
+    # First each class is compared with one that has few shingles of its own: of those that
+    # come first for each of its shingles, the one it meets most often.
+    first = met.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("common"), F.xxhash64("id"), F.col("id").alias("first")))["first"].alias("first"))
     often = (met.join(first, "shingle").where("id != first").groupBy("id", "first").count()
              .groupBy("id").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
     links = checkpointed(similar(often.select(F.col("first").alias("a"), F.col("id").alias("b")), sets, percent))
@@ -94,9 +101,11 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     met = checkpointed(met.join(mixed, "shingle"))
     others = met.select("shingle", F.col("component").alias("other")).distinct()
     left = met.join(others, "shingle").where("component < other")
-    right = met.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("need").alias("b_need"))
+    right = met.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"),
+                       F.col("common").alias("b_common"), F.col("need").alias("b_need"))
+    most = F.least("common", "b_common")
     pairs = (left.join(right, ["shingle", "other"])
-             .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+             .where(most * 100 >= (F.col("n") + F.col("b_n") - most) * percent)
              .groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("need", "b_need")).alias("need"))
              .where("shared >= need").select("a", "b"))
     return links.union(similar(pairs, sets, percent))
