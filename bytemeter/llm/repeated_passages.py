@@ -27,6 +27,7 @@ from bytemeter.session import checkpointed
 
 WINDOW = 200
 SHARD_BYTES = 40_000     # text per suffix array, on average
+SHARDS_PER_TASK = 20
 MOST_PIECES = 5_000      # different contents of one anchor that go into one shard
 SMALL = 2_000_000        # rows of a few numbers that may be broadcast; more are joined by shuffling
 
@@ -90,8 +91,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 out += [(doc_id, start + a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True)]
         return pd.DataFrame(out, columns=["doc_id", "start", "count"])
 
-    sorted_ = (pieces.where("wide is null").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-               .applyInPandas(compare, "doc_id long, start int, count int"))
+    # Sorting takes far longer than reading, so a task gets a few shards only.
+    sorted_ = (pieces.where("wide is null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+               .repartition(1 + shards // SHARDS_PER_TASK, "shard").groupBy("shard").applyInPandas(compare, "doc_id long, start int, count int"))
     # The contents around one very common anchor can exceed a shard: their windows are counted one by one.
     each = pieces.where("wide").select("doc_id", F.col("start"), "piece", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("i")).select(
         "doc_id", (F.col("start") + F.col("i")).alias("start"), F.sha2(F.substring("piece", F.col("i") + 1, F.lit(window)), 256).alias("bytes"))
