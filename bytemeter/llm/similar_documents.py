@@ -99,8 +99,10 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     met = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     met = checkpointed(met.join(mixed, "shingle"))
-    others = met.select("shingle", F.col("component").alias("other")).distinct()
-    left = met.join(others, "shingle").where("component < other")
+    others = met.groupBy("shingle", F.col("component").alias("other")).agg(F.max("common").alias("top"), F.min("n").alias("least_n"))
+    most = F.least("common", "top")
+    left = met.join(others, "shingle").where(
+        (F.col("component") < F.col("other")) & (most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)).drop("top", "least_n")
     right = met.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"),
                        F.col("common").alias("b_common"), F.col("need").alias("b_need"))
     most = F.least("common", "b_common")
