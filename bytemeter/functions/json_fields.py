@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.zoned_time import _col
 
+END_MARK = "#end#"
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def parse_json_object(text) -> Column:
-    """Variant of a JSON object text; null for broken JSON or another JSON value."""
+    """Variant of a JSON object text; null for broken JSON, invalid UTF-8 or another JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array whose second and last one must be the mark put there.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(t))
+    framed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]')))
+    complete = (F.variant_get(framed, "$[1]", "string") == END_MARK) & F.variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(t.rlike(r"^\s*\{") & F.is_valid_utf8(t) & complete, F.variant_get(framed, "$[0]", "variant"))
 
 
 def field(variant, name: str) -> Column:
@@ -38,10 +45,15 @@ def is_string_field(variant, name: str) -> Column:
     return F.coalesce(field_type(variant, name) == "STRING", F.lit(False))
 
 
-def is_integer_field(variant, name: str) -> Column:
-    """A JSON integer of any size (in BIGINT range or not)."""
+def is_integer_field(variant, name: str, text) -> Column:
+    """A JSON integer of any size (in BIGINT range or not).
+
+    Parsing turns 5.0 into a whole decimal and a very long integer into a
+    double, so numbers other than BIGINT are told apart by how ``text`` writes them.
+    """
     t = field_type(variant, name)
-    return F.coalesce((t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)\z"), F.lit(False))
+    written = _col(text).rlike(rf'"{name}"\s*:\s*-?[0-9]+\s*[,}}]')
+    return F.coalesce((t == "BIGINT") | (t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)") & written), F.lit(False))
 
 
 def is_bigint_field(variant, name: str) -> Column:

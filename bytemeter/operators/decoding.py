@@ -34,7 +34,7 @@ def classify_usage_messages(envelopes: DataFrame) -> DataFrame:
     recorded_text = J.string_field(v, "recordedAt")
     instant, zone = parse_zoned_time(recorded_text)
     fields_ok = (J.is_string_field(v, "externalId") & J.is_string_field(v, "recordedAt")
-                 & J.is_string_field(v, "msisdn") & J.is_integer_field(v, "recordedBytes")
+                 & J.is_string_field(v, "msisdn") & J.is_integer_field(v, "recordedBytes", F.col("msg_value").cast("string"))
                  & J.is_string_field(v, "internalId"))
     decoded = parsed.select(
         "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_time",
@@ -100,7 +100,7 @@ def classify_agreement_messages(envelopes: DataFrame) -> DataFrame:
     fields_ok = (J.is_string_field(v, "id") & J.is_string_field(v, "msisdn")
                  & J.is_string_field(v, "signedAt") & J.is_string_field(v, "serviceStartAt")
                  & J.is_string_field(v, "billingPeriodTimeZone")
-                 & J.is_integer_field(v, "maxBytesInBillingPeriod"))
+                 & J.is_integer_field(v, "maxBytesInBillingPeriod", F.col("msg_value").cast("string")))
     decoded = parsed.select(
         "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_time",
         J.string_field(v, "id").alias("raw_id"),

@@ -73,7 +73,7 @@ def generate_agreements(spark: SparkSession, n: int, seed: int) -> DataFrame:
 def _daily_rows(agreements: DataFrame, start: str, months: int) -> DataFrame:
     """One row per agreement and day: service start + k days inside [start, start + months)."""
     begin = F.lit(start).cast("timestamp")
-    end = F.add_months(begin, months).cast("timestamp")
+    end = begin + F.make_ym_interval(F.lit(0), F.lit(months))
     offset_us = F.unix_micros(begin) - F.unix_micros("service_start_at")
     first_k = F.greatest(F.lit(1), F.ceil(offset_us / F.lit(DAY_US)))
     last_k = F.ceil((F.unix_micros(end) - F.unix_micros("service_start_at")) / F.lit(DAY_US)) - 1

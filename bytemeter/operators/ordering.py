@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bytemeter.session import checkpointed
+
 
 def with_global_position(df: DataFrame, order: list[Column | str], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
@@ -21,7 +23,8 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    # Range borders are sampled, so the ranges are stored once for both uses below.
+    ranged = checkpointed(df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_count"))

@@ -20,7 +20,7 @@ from bytemeter.plans import usage_jobs
 from bytemeter.session import checkpointed, join_path, new_work_path
 from bytemeter.sources import files, fs
 from bytemeter.sources.tables import USAGE_LINES, read_table
-from bytemeter.sources.topics import envelope
+from bytemeter.sources.topics import envelope, stream_id
 
 # Reference SQL (DuckDB dialect, tables as views) of the folder listing jobs.
 SKIP_INCOMPLETE_FILES_SQL = """
@@ -131,7 +131,7 @@ def import_lines(spark: SparkSession, lines: DataFrame, topic: str, quarantine:
     classified = files.classify_usage_lines(lines)
     if on_bad != "fail":
         (classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-         .write.mode("append").parquet(join_path(quarantine, f"batch={batch}")))
+         .write.mode("overwrite").parquet(join_path(quarantine, f"batch={batch}")))
     publish_batch(spark, import_envelopes(classified, on_bad), topic, batch)
 
 
@@ -145,7 +145,7 @@ def start_import_stream(spark: SparkSession, folder: str, topic: str, quarantine
     lines = files.read_usage_files_stream(spark, folder)
 
     def each_batch(batch_df, batch_id):
-        import_lines(spark, batch_df, topic, quarantine, str(batch_id), on_bad)
+        import_lines(spark, batch_df, topic, quarantine, f"{stream_id(spark, checkpoint)}-{batch_id}", on_bad)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "500 milliseconds"}))

@@ -189,24 +189,25 @@ def upsert_corrections(table: LedgerTable, requests: DataFrame, quarantine_path:
     request_id), so the latest request wins per key on read. Returns False
     when ``batch`` was applied before (a replay changes nothing).
     """
+    if table.has_batch(batch):
+        return False
     classified = ledger.classify_corrections(requests)
     keyed = (classified.where(F.col("reason").isNull())
              .select(F.col("key_agreement_id").alias("agreement_id"), "year", "month", "recorded_at",
                      "internal_record_id", "recorded_bytes", "received_at", "request_id"))
-    applied = table.append(keyed, batch=batch, order_a=F.unix_millis("received_at"),
-                           order_b=F.col("request_id"), kind="corrections")
-    if applied:
-        (classified.where(F.col("reason").isNotNull())
-         .select("request_id", "agreement_id", "body", "reason")
-         .write.mode("append").parquet(quarantine_path))
-    return applied
+    # The ledger commit comes last: a run that fails before it is simply done again.
+    (classified.where(F.col("reason").isNotNull())
+     .select("request_id", "agreement_id", "body", "reason")
+     .write.mode("overwrite").parquet(join_path(quarantine_path, f"batch={batch}")))
+    return table.append(keyed, batch=batch, order_a=F.unix_micros("received_at"),
+                        order_b=F.col("request_id"), kind="corrections", series="corrections")
 
 
 def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ledger after applying every correction request."""
     table = _table_with_snapshot(spark, base_dir, "ledger")
     quarantine = join_path(table.path + "-quarantine")
-    upsert_corrections(table, _corrections(spark, base_dir), quarantine, batch="corrections")
+    upsert_corrections(table, _corrections(spark, base_dir), quarantine, batch="corrections-0")
     return table.read()
 
 
@@ -239,6 +240,8 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
     a later run. Rerunning a committed batch changes nothing.
     """
     stage_path = join_path(side_dir, f"stage-{batch}")
+    if table.has_batch(batch):
+        return {"applied": False, "stage": stage_path}
     classified = decoding.classify_usage_messages(usage_envelopes).select(
         *decoding.USAGE_COLUMNS, "msg_value", "reason")
     agreements = decoding.decode_agreement_messages(agreement_envelopes)
@@ -246,13 +249,13 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
     matching.match_usage(classified, agreements).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     matched = matching.project_matched_records(staged.where(F.col("reason").isNull()))
+    # The ledger commit comes last: a run that fails before it is simply done again.
+    (staged.where(F.col("reason").isNotNull()).select(*decoding.QUARANTINE_COLUMNS)
+     .write.mode("overwrite").parquet(join_path(side_dir, "quarantine", f"batch={batch}")))
+    (staged.where(F.col("reason").isNull() & F.col("agreement_id").isNull()).select(*decoding.USAGE_COLUMNS)
+     .write.mode("overwrite").parquet(join_path(side_dir, "pending", f"batch={batch}")))
     applied = table.append(matched, batch=batch, order_a=F.col("msg_partition"),
                            order_b=F.col("msg_offset"), kind="ingest")
-    if applied:
-        (staged.where(F.col("reason").isNotNull()).select(*decoding.QUARANTINE_COLUMNS)
-         .write.mode("append").parquet(join_path(side_dir, "quarantine")))
-        (staged.where(F.col("reason").isNull() & F.col("agreement_id").isNull()).select(*decoding.USAGE_COLUMNS)
-         .write.mode("append").parquet(join_path(side_dir, "pending")))
     return {"applied": applied, "stage": stage_path}
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bytemeter.functions.zoned_time import truncate_to_millis
 from bytemeter.operators import decoding, matching, metering
 from bytemeter.operators.ordering import with_global_position
 from bytemeter.session import checkpointed
-from bytemeter.sources.tables import AGREEMENT_MESSAGES, USAGE_MESSAGES, read_table
+from bytemeter.sources.tables import AGREEMENT_MESSAGES, LATER_AGREEMENT_MESSAGES, USAGE_MESSAGES, read_table
 
 
 def _usage_envelopes(spark, base_dir):
@@ -297,3 +298,45 @@ def split_late_usage(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("msg_partition", "msg_offset", "agreement_id", "period_start", "period_end",
                     "recorded_at", "recorded_bytes", "seen_before",
                     F.coalesce(F.col("period_end") <= F.col("seen_before"), F.lit(False)).alias("late")))
+
+
+def later_agreements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid agreements that arrived after the usage and agreements topics were ingested."""
+    return decoding.decode_agreement_messages(read_table(spark, base_dir, LATER_AGREEMENT_MESSAGES))
+
+
+def pending_usage_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records held as unmatched that a later agreement covers, with that agreement."""
+    held = (matching.match_usage(matching.with_uuid_internal_id(decoded_usage(spark, base_dir)), decoded_agreements(spark, base_dir))
+            .where(F.col("agreement_id").isNull())
+            .drop("agreement_id", "billing_period_time_zone", "max_bytes_in_billing_period"))
+    return matching.match_agreements(held, later_agreements(spark, base_dir))
+
+
+def superseded_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches that a later, backdated agreement would now take over."""
+    first, later = decoded_agreements(spark, base_dir), later_agreements(spark, base_dir)
+    # Later messages follow all earlier ones where the message order decides.
+    after = first.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(0)).cast("int").alias("_after"))
+    later = later.crossJoin(F.broadcast(after)).withColumn("msg_partition", F.col("msg_partition") + F.col("_after")).drop("_after")
+    stored = matching.match_usage(matching.with_uuid_internal_id(decoded_usage(spark, base_dir)), first)
+    stored = (stored.where(F.col("agreement_id").isNotNull()).withColumnRenamed("agreement_id", "stored_agreement_id")
+              .drop("billing_period_time_zone", "max_bytes_in_billing_period"))
+    revised = matching.match_usage(stored, first.unionByName(later)).where("agreement_id != stored_agreement_id")
+    return revised.select("msg_partition", "msg_offset", "stored_agreement_id", F.col("agreement_id").alias("revised_agreement_id"),
+                          truncate_to_millis("recorded_at").alias("recorded_at"), "recorded_bytes")
+
+
+def subscriber_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's share of usage rows and bytes per topic partition, for choosing salt buckets."""
+    usage = decoding.classify_usage_messages(_usage_envelopes(spark, base_dir)).where(F.col("reason").isNull())
+    totals = checkpointed(usage.groupBy("msisdn", "msg_partition").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("msg_value").cast("long")).alias("message_bytes"),
+        F.sum("recorded_bytes").alias("recorded_bytes")))
+    whole = totals.agg(*[F.sum(c).alias(f"_{c}") for c in ("records", "message_bytes", "recorded_bytes")])    # one row
+
+    def share(column: str, name: str):
+        return F.when(F.col(f"_{column}") != 0, F.col(column).cast("double") / F.col(f"_{column}")).alias(name)
+    return totals.crossJoin(F.broadcast(whole)).select(
+        "msisdn", "msg_partition", "records", "message_bytes", "recorded_bytes",
+        share("records", "record_share"), share("message_bytes", "message_share"), share("recorded_bytes", "recorded_share"))

@@ -44,6 +44,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (a marker); parents are created as needed."""
     fs, p = _fs(spark, path)

@@ -8,6 +8,7 @@ from bytemeter.session import configure, join_path
 
 USAGE_MESSAGES = "usage_messages"
 AGREEMENT_MESSAGES = "agreement_messages"
+LATER_AGREEMENT_MESSAGES = "later_agreement_messages"
 USAGE_LINES = "usage_lines"
 LEDGER_ROWS = "ledger_rows"
 LEDGER_CORRECTIONS = "ledger_corrections"

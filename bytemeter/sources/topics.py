@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter.schemas import ENVELOPE
-from bytemeter.session import configure
+from bytemeter.session import configure, join_path
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -59,6 +59,16 @@ def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | N
     return reader.parquet(location)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns ``checkpoint``; a new checkpoint has a new one.
+
+    Micro-batch numbers start at 0 in every checkpoint, so they name a batch
+    only together with this id.
+    """
+    stored = spark.read.text(join_path(checkpoint, "metadata"))
+    return stored.select(F.get_json_object("value", "$.id")).first()[0]
+
+
 def envelope(key, value, time, partition=None, offset=None) -> list:
     """Envelope columns from expressions; the key and value become UTF-8 bytes."""
     return [
