@@ -11,8 +11,9 @@ there are at least ``m`` common ones. The join uses this twice.
    frequent gets a longer prefix and must share correspondingly more of it.
 
 Equal sets are one class throughout. Within a group of many alike classes each
-is first compared with the one it meets most often; only classes still apart
-after that are compared in pairs.
+is first compared with the one it meets most often, its model. Classes still
+apart after that are compared in pairs: those with the same model if they
+differ from it in the same shingles, all others if they meet as above.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bytemeter.llm.common import if_small, read_table
@@ -92,37 +93,79 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     first = met.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("common"), F.xxhash64("id"), F.col("id").alias("first")))["first"].alias("first"))
     often = (met.join(first, "shingle").where("id != first").groupBy("id", "first").count()
              .groupBy("id").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
-    links = checkpointed(similar(often.select(F.col("first").alias("a"), F.col("id").alias("b")), sets, percent))
+    change = F.array_union(F.array_except("x", "y"), F.array_except("y", "x"))
+    compared = (side_by_side(often.select(F.col("first").alias("a"), F.col("id").alias("b")), sets)
+                .select(F.col("b").alias("id"), F.col("a").alias("model"), F.size("y").alias("n"), F.size("x").alias("model_n"), change.alias("change"))
+                .withColumn("changed", F.size("change"))
+                .withColumn("linked", F.col("changed") * (100 + percent) <= (F.col("n") + F.col("model_n")) * (100 - percent)))
+    # What differs from the model is of use only where most is the same.
+    compared = checkpointed(compared.withColumn("change", F.when(F.col("changed") * 2 <= F.col("n"), F.col("change"))))
+    links = compared.where("linked").select(F.col("model").alias("a"), F.col("id").alias("b"))
     groups = components(links)
+    variants = compared.where("change is not null").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     # Then the classes that meet but are in different groups so far, pair by pair.
-    met = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
+    met = (met.join(groups, "id", "left").join(variants.select("id", "model"), "id", "left")
+           .withColumns({"component": F.coalesce("component", "id"), "model": F.coalesce("model", "id")}))
+    mixed = (met.groupBy("shingle").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("component", "model")])
+             .where("min_component != max_component and min_model != max_model").select("shingle"))
     met = checkpointed(met.join(mixed, "shingle"))
-    others = met.groupBy("shingle", F.col("component").alias("other")).agg(F.max("common").alias("top"), F.min("n").alias("least_n"))
+    others = met.groupBy("shingle", F.col("component").alias("other"), F.col("model").alias("other_model")).agg(
+        F.max("common").alias("top"), F.min("n").alias("least_n"))
     most = F.least("common", "top")
     left = met.join(others, "shingle").where(
-        (F.col("component") < F.col("other")) & (most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)).drop("top", "least_n")
-    right = met.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"),
+        (F.col("component") < F.col("other")) & (F.col("model") != F.col("other_model"))
+        & (most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)).drop("top", "least_n")
+    right = met.select("shingle", F.col("component").alias("other"), F.col("model").alias("other_model"), F.col("id").alias("b"), F.col("n").alias("b_n"),
                        F.col("common").alias("b_common"), F.col("need").alias("b_need"))
     most = F.least("common", "b_common")
-    pairs = (left.join(right, ["shingle", "other"])
+    pairs = (left.join(right, ["shingle", "other", "other_model"])
              .where(most * 100 >= (F.col("n") + F.col("b_n") - most) * percent)
              .groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("need", "b_need")).alias("need"))
              .where("shared >= need").select("a", "b"))
-    return links.union(similar(pairs, sets, percent))
+    return links.union(similar(pairs.union(alike_variants(variants, percent)), sets, percent))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are at least as similar as ``percent``, by their exact intersection."""
+def alike_variants(variants: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with the same model that may be similar though ``a`` is not similar to the model.
+
+    Two sets differ in what only one of them changes in the model. If ``a``
+    changes too much to be similar to the model, but not to ``b``, then ``b``
+    shares about half of its own changes with ``a`` at least, so that one of
+    them is among the rarer half of the changes in ``b``.
+    """
+    change = variants.select("id", "model", F.explode("change").alias("shingle"))
+    again = change.groupBy("model", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    own = Window.partitionBy("id")
+    change = (change.join(again, ["model", "shingle"]).join(variants.drop("model", "change"), "id")
+              .withColumn("common", F.count(F.lit(1)).over(own))
+              .withColumn("place", F.col("changed") - F.col("common") + F.row_number().over(own.orderBy("times", "shingle"))))
+    shared = F.floor((F.col("changed") * (100 + percent) + (F.col("model_n") - F.col("n")) * (100 - percent)) / (2 * (100 + percent))) + 1
+    change = checkpointed(change.withColumn("early", F.col("place") <= F.col("changed") - shared + 1)
+                          .select("model", "shingle", "id", "component", "n", "changed", "common", "linked", "early"))
+    a, b = change.where("not linked").alias("a"), change.where("early").alias("b")
+    apart = (F.col("a.component") != F.col("b.component")) & (F.col("b.linked") | (F.col("a.id") < F.col("b.id")))
+    least = (F.col("a.changed") + F.col("b.changed")) * (100 + percent) - (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    enough = F.least("a.common", "b.common") * 2 * (100 + percent) >= least
+    same = (F.col("a.model") == F.col("b.model")) & (F.col("a.shingle") == F.col("b.shingle"))
+    return a.join(b, same & apart & enough).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the shingles of both, ``x`` and ``y``."""
     pairs = checkpointed(pairs)
     firsts = pairs.select("a").distinct()
     if pairs.count() <= SMALL:
         pairs, firsts = F.broadcast(pairs), F.broadcast(firsts)
     b = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     a = firsts.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    return b.join(a, "a")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are at least as similar as ``percent``, by their exact intersection."""
     both = F.size(F.array_intersect("x", "y"))
-    return (b.join(a, "a").withColumn("both", both)
+    return (side_by_side(pairs, sets).withColumn("both", both)
             .where(F.col("both") * 100 >= (F.size("x") + F.size("y") - F.col("both")) * percent).select("a", "b"))
 
 
