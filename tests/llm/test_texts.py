@@ -135,6 +135,28 @@ def test_similar_documents(docs, texts):
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(x) for x in sets]
 
 
+def test_similar_variants_of_one_text(spark):
+    """Copies with more and more changes: many are similar to some other copy but not to the original."""
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(150)]]
+    for _ in range(160):
+        words = list(rng.choice(texts[-40:]) if rng.random() < 0.5 else texts[0])
+        for place in rng.sample(range(len(words)), rng.randint(1, 6)):
+            words[place] = rng.choice(["x", "y", words[place] + "s"])
+        texts.append(words)
+    sets = [{tuple(words[i:i + 4]) for i in range(len(words) - 3)} for words in texts]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(x & sets[b]) >= 85 * len(x | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = rows_of(similar_documents.similar_documents(docs, width=4, percent=85))
+    assert [found[i]["component_id"] for i in range(len(sets))] == group
+    assert 3 < len(set(group)) < 150
+
+
 def test_personal_data(docs, texts):
     found = rows_of(personal_data.find_personal_data(docs, None).withColumn("out", personal_data.redacted(F.col("text"), F.col("spans"))))
     assert found[len(texts) - 2]["out"] == "write to <EMAIL> or <PHONE>, host <IP> not 10.0.0.256"
