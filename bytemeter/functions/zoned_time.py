@@ -136,3 +136,8 @@ def render_zoned_time(instant, zone) -> Column:
 def truncate_to_millis(instant) -> Column:
     """Cut an instant to whole milliseconds, toward the past."""
     return F.date_trunc("millisecond", _col(instant))
+
+
+def render_record_time(instant, zone) -> Column:
+    """As ``render_zoned_time``, but in UTC where the zone is unknown, so that no record loses its time."""
+    return F.coalesce(render_zoned_time(instant, zone), render_zoned_time(instant, F.lit("Z")))

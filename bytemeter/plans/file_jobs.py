@@ -14,13 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.functions.zoned_time import local_time, render_zoned_time, truncate_to_millis
+from bytemeter.functions.zoned_time import local_time, render_record_time, truncate_to_millis
 from bytemeter.operators import messages
 from bytemeter.plans import usage_jobs
 from bytemeter.session import checkpointed, join_path, new_work_path
 from bytemeter.sources import files, fs
 from bytemeter.sources.tables import USAGE_LINES, read_table
-from bytemeter.sources.topics import envelope, stream_id
+from bytemeter.sources.topics import envelope, stream_id, with_positions
 
 # Reference SQL (DuckDB dialect, tables as views) of the folder listing jobs.
 SKIP_INCOMPLETE_FILES_SQL = """
@@ -86,7 +86,10 @@ def publish_batch(spark: SparkSession, df: DataFrame, topic: str, batch: str) ->
     Files are written to a staging folder first (hidden from readers by its
     '_' prefix) and then renamed into the topic under names derived from the
     batch, so a replayed batch neither duplicates nor half-writes messages.
+    Messages that have no partition and offset yet get them here.
     """
+    if "msg_offset" not in df.columns:
+        df = with_positions(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
     staging = join_path(topic, "_staging", f"batch={batch}")
     df.write.mode("overwrite").parquet(staging)
     for k, path in enumerate(sorted(p for p in fs.list_files(spark, staging) if p.endswith(".parquet"))):
@@ -101,7 +104,7 @@ def publish_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed usage records published to a usage-topic folder, read back."""
     topic = new_work_path(spark, "usage-topic")
     publish_batch(spark, messages.publish_usage(_parsed_with_ids(spark, base_dir)), topic, "0")
-    return spark.read.parquet(topic)
+    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
 
 
 def import_envelopes(classified: DataFrame, on_bad: str = "fail") -> DataFrame:
@@ -157,7 +160,7 @@ def import_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_path(spark, "import")
     topic, quarantine = join_path(work, "topic"), join_path(work, "quarantine")
     import_lines(spark, _lines(spark, base_dir), topic, quarantine, "0", on_bad="divert")
-    return spark.read.parquet(topic)
+    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
 
 
 # --- export -------------------------------------------------------------------------
@@ -171,7 +174,7 @@ def export_usage_files(usage: DataFrame, folder: str, files_count: int, first_se
     ``idr_<sequence>_<first local date>_<uuid>.csv``. Returns the names.
     """
     spark = usage.sparkSession
-    line = F.concat_ws(";", F.col("external_id"), render_zoned_time("recorded_at", "recorded_zone"),
+    line = F.concat_ws(";", F.col("external_id"), render_record_time("recorded_at", "recorded_zone"),
                        F.col("msisdn"), F.col("recorded_bytes").cast("string"))
     file_no = F.pmod(F.xxhash64("external_id", "recorded_at", "msisdn", "recorded_bytes"), F.lit(files_count))
     rows = usage.select(line.alias("value"), file_no.alias("file_no"), "recorded_at",
@@ -228,7 +231,7 @@ def publish_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = new_work_path(spark, "notifications-topic")
     publish_batch(spark, messages.publish_notifications(usage_jobs.usage_notifications(spark, base_dir)),
                   topic, "0")
-    return spark.read.parquet(topic)
+    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
 
 
 def meter_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:

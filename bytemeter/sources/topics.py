@@ -8,6 +8,8 @@ what a batch job or a test uses. Both give the same envelope columns.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,20 @@ def envelope(key, value, time, partition=None, offset=None) -> list:
     ]
 
 
+def with_positions(messages: DataFrame, partitions: int) -> DataFrame:
+    """Gives new messages their partition and offset, for topics kept as a folder.
+
+    The key decides the partition, and offsets follow message time there. They
+    start at the clock's milliseconds times 2**20, so that a later batch
+    continues above an earlier one without reading the topic. Batches of one
+    topic must be written one after another.
+    """
+    start = time.time_ns() // 1_000_000 << 20
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))    # the row's number in its partition
+    placed = messages.drop("msg_partition", "msg_offset").repartition(partitions, "msg_key").sortWithinPartitions("msg_time")
+    return placed.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.lit(start) + row})
+
+
 def write_topic(df: DataFrame, location: str, kafka_servers: str | None = None) -> None:
     """Append envelopes to a topic (batch)."""
     if kafka_servers:

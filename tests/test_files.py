@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bytemeter.operators import decoding, messages
-from bytemeter.plans.file_jobs import export_usage_files, import_envelopes, start_import_stream
+from bytemeter.plans.file_jobs import export_usage_files, import_envelopes, import_lines, start_import_stream
 from bytemeter.sources import files
+from bytemeter.sources.topics import read_topic
 
 LINES = "file_name string, line_no int, line string, file_modified_at timestamp"
 GOOD = "ca9681a2-d5fd-47bc-91bc-34ca6d26b6c5;2020-01-01T07:00+01:00[Europe/Warsaw];48000000001;4124"
@@ -132,3 +133,29 @@ def test_agreement_json_round_trips(spark):
     assert env.count() == 2
     back = decoding.decode_agreement_messages(env).orderBy("msg_offset").collect()
     assert [tuple(r) for r in back] == rows[:2]
+
+
+def test_imported_messages_have_positions_and_decode(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    for batch, first in (("a", 0), ("b", 50)):
+        lines = [("f", i, f"e{i};2020-01-01T07:{i % 60:02}Z;4800000000{i % 7};{i}") for i in range(first, first + 50)]
+        import_lines(spark, lines_df(spark, lines), topic, os.path.join(scratch, "bad"), batch)
+    usage = decoding.decode_usage_messages(read_topic(spark, topic)).collect()
+    assert sorted(r.recorded_bytes for r in usage) == list(range(100))
+    assert len({(r.msg_partition, r.msg_offset) for r in usage}) == 100
+    # A subscriber stays in one partition, where the later batch comes later.
+    assert len({(r.msisdn, r.msg_partition) for r in usage}) == 7
+    for a in usage:
+        for b in usage:
+            if a.msg_partition == b.msg_partition and a.recorded_bytes < 50 <= b.recorded_bytes:
+                assert a.msg_offset < b.msg_offset
+
+
+def test_an_unknown_zone_keeps_the_time(spark, scratch):
+    # "Mars/Base" is made up for the test.
+    rows = [("e1", dt.datetime(2020, 1, 1, 6), "Mars/Base", "48", 1)]
+    usage = spark.createDataFrame(rows, "external_id string, recorded_at timestamp, recorded_zone string, "
+                                        "msisdn string, recorded_bytes long")
+    export_usage_files(usage, os.path.join(scratch, "out"), files_count=1)
+    line = files.read_usage_files(spark, os.path.join(scratch, "out")).first().line
+    assert line == "e1;2020-01-01T06:00Z;48;1"
