@@ -33,8 +33,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BYTES = [bytes((i,)) for i in range(256)]
-MOST_STATES = 400_000    # states and remembered pieces are built anew beyond these
-MOST_PIECES = 500_000
+MOST_STATES = 200_000    # states and remembered pieces are built anew beyond these
+MOST_PIECES = 200_000
 DECODE_STEP = 4096       # ids decoded at a time
 
 
@@ -43,16 +43,20 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.starts = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        # Each start of a token leads to itself, so that all states share one copy of it.
+        self.starts = {start: start for token in ranks for start in (token[:i] for i in range(1, len(token) + 1))}
         self.edge_pieces: tuple[dict[bytes, list[bytes]], ...] = ({}, {})
-        self.clear()
-
-    def clear(self) -> None:
         self.ids: dict[tuple, int] = {}
         self.states: list[tuple[tuple[bytes | None, bytes], ...]] = []
         self.moves: dict[int, tuple[int, bytes]] = {}    # by state and byte
         self.settled: set[int] = set()                   # states with one guess
-        self.start = self.state(((None, b""),))
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all states but the start, which is always state 0."""
+        for kept in (self.ids, self.states, self.moves, self.settled):
+            kept.clear()
+        self.state(((None, b""),))
 
     def state(self, guesses: tuple) -> int:
         """A guess: the token before, and the bytes so far of the next one."""
@@ -102,10 +106,14 @@ class Transducer:
 
     def move(self, state: int, byte: int) -> tuple[int, bytes]:
         """The next state, and the last token if the text ended here."""
+        if len(self.states) >= MOST_STATES:    # also within one very long pre-token
+            guesses = self.states[state]
+            self.clear()
+            state = self.state(guesses)
         added, starts, ranks, alive, token = BYTES[byte], self.starts, self.ranks, [], None
         for last, part in self.states[state]:    # the longest part first
-            part += added
-            if part in starts:
+            part = starts.get(part + added)
+            if part is not None:
                 alive.append((last, part))
                 # Each text has one encoding, so one guess at most ends a token here.
                 if token is None and part in ranks and self.fits(last, part):
@@ -118,10 +126,8 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES:
-            self.clear()
         out: list[int] = []
-        state, ends, moves, settled = self.start, [], self.moves, self.settled
+        state, ends, moves, settled = 0, [], self.moves, self.settled
         for byte in piece:
             state, token = moves.get(state << 8 | byte) or self.move(state, byte)
             ends.append(token)
