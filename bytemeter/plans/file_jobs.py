@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.zoned_time import local_time, render_record_time, truncate_to_millis
 from bytemeter.operators import messages
+from bytemeter.operators.ordering import with_global_position
 from bytemeter.plans import usage_jobs
 from bytemeter.session import checkpointed, join_path, new_work_path
 from bytemeter.sources import files, fs
@@ -129,13 +130,20 @@ def import_envelopes(classified: DataFrame, on_bad: str = "fail") -> DataFrame:
 
 
 def import_lines(spark: SparkSession, lines: DataFrame, topic: str, quarantine: str, batch: str,
-                 on_bad: str = "fail") -> None:
-    """Import one batch of folder lines: quarantine bad lines, publish good ones."""
+                 on_bad: str = "fail", partition: int | None = None) -> None:
+    """Import one batch of folder lines: quarantine bad lines, publish good ones.
+
+    With ``partition``, all messages go to that partition of the topic, in order
+    of file name and line; otherwise the subscriber decides.
+    """
     classified = files.classify_usage_lines(lines)
     if on_bad != "fail":
         (classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(join_path(quarantine, f"batch={batch}")))
-    publish_batch(spark, import_envelopes(classified, on_bad), topic, batch)
+    envelopes = import_envelopes(classified, on_bad)
+    if partition is not None:
+        envelopes = with_global_position(envelopes, ["file_name", "line_no"], "msg_offset").withColumn("msg_partition", F.lit(partition))
+    publish_batch(spark, envelopes, topic, batch)
 
 
 def start_import_stream(spark: SparkSession, folder: str, topic: str, quarantine: str, checkpoint: str,
