@@ -69,6 +69,17 @@ def test_bpe_equals_the_vocabularys_own_library(codec):
         assert codec.decode(packed) == text
 
 
+def test_bpe_with_few_states_kept(codec, monkeypatch):
+    # States are forgotten in the middle of long pre-tokens.
+    monkeypatch.setattr(bpe, "MOST_STATES", 40)
+    own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=codec.pieces.transducer.ranks, special_tokens={})
+    rng = random.Random(8)
+    for _ in range(200):
+        text = "".join(rng.choices("abcdefetaoinsé漢", k=rng.randint(100, 400)))
+        assert list(array("I", codec.encode(text))) == own.encode_ordinary(text)
+    assert len(codec.pieces.transducer.states) <= 42
+
+
 def test_bpe_of_documents(docs, texts):
     found = rows_of(bpe.encode_documents(docs, bpe.vocabulary_path()).withColumn("back", bpe.decoded(F.col("ids"), bpe.vocabulary_path())))
     assert [found[i]["back"] for i in range(len(texts))] == [text or "" for text in texts]
