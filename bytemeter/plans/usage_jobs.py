@@ -317,8 +317,8 @@ def superseded_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored matches that a later, backdated agreement would now take over."""
     first, later = decoded_agreements(spark, base_dir), later_agreements(spark, base_dir)
     # Later messages follow all earlier ones where the message order decides.
-    after = first.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(0)).cast("int").alias("_after"))
-    later = later.crossJoin(F.broadcast(after)).withColumn("msg_partition", F.col("msg_partition") + F.col("_after")).drop("_after")
+    after = first.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(0)).cast("int")).scalar()
+    later = later.withColumn("msg_partition", F.col("msg_partition") + after)
     stored = matching.match_usage(matching.with_uuid_internal_id(decoded_usage(spark, base_dir)), first)
     stored = (stored.where(F.col("agreement_id").isNotNull()).withColumnRenamed("agreement_id", "stored_agreement_id")
               .drop("billing_period_time_zone", "max_bytes_in_billing_period"))
@@ -333,10 +333,10 @@ def subscriber_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     totals = checkpointed(usage.groupBy("msisdn", "msg_partition").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("msg_value").cast("long")).alias("message_bytes"),
         F.sum("recorded_bytes").alias("recorded_bytes")))
-    whole = totals.agg(*[F.sum(c).alias(f"_{c}") for c in ("records", "message_bytes", "recorded_bytes")])    # one row
 
     def share(column: str, name: str):
-        return F.when(F.col(f"_{column}") != 0, F.col(column).cast("double") / F.col(f"_{column}")).alias(name)
-    return totals.crossJoin(F.broadcast(whole)).select(
+        whole = totals.agg(F.sum(column)).scalar()
+        return F.when(whole != 0, F.col(column).cast("double") / whole).alias(name)
+    return totals.select(
         "msisdn", "msg_partition", "records", "message_bytes", "recorded_bytes",
         share("records", "record_share"), share("message_bytes", "message_share"), share("recorded_bytes", "recorded_share"))
