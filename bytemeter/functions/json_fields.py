@@ -24,9 +24,13 @@ def parse_json_object(text) -> Column:
     element of an array whose second and last one must be the mark put there.
     """
     t = _col(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]')))
-    complete = (F.variant_get(framed, "$[1]", "string") == END_MARK) & F.variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(t.rlike(r"^\s*\{") & F.is_valid_utf8(t) & complete, F.variant_get(framed, "$[0]", "variant"))
+    framed = F.when(t.rlike(r"^\s*\{") & F.is_valid_utf8(t), F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]'))))
+
+    def first_if_alone(v: Column) -> Column:
+        complete = (F.variant_get(v, "$[1]", "string") == END_MARK) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(complete, F.variant_get(v, "$[0]", "variant"))
+    # Inside the array function the parsed text is a variable, so each text is parsed once.
+    return F.transform(F.array(framed), first_if_alone)[0]
 
 
 def field(variant, name: str) -> Column:
