@@ -5,9 +5,13 @@ base spans. Two loose generators then propose anything that resembles a phone
 number or an address. Boosted trees score the proposals by their format and by
 the words before them, and those above a calibrated threshold are added where
 no base span lies. The trees learn from the corpus itself: proposals on a base
-span are positive, all others negative. A proposal never includes the leading
-``+`` that the strict phone pattern demands, so that the trees must recognise a
-number by its format.
+span are positive. A proposal never includes the leading ``+`` that the strict
+phone pattern demands, so that the trees must recognise a number by its format.
+
+A proposal elsewhere is negative unless it is written like one of the corpus's
+base phone numbers without the ``+``, or without the country code. That is most
+likely a phone number too, so it counts neither way. Unbroken digits, dates,
+addresses and card numbers are negative however phone numbers are written.
 
 The fitted trees become column expressions; no row leaves the JVM.
 """
@@ -35,11 +39,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 LIKE_EMAIL = r"(?<![^\s<(\[])[^\s@]{1,64}@[^\s@]{3,64}"
-LIKE_PHONE = r"[0-9(][0-9\x20().-]{6,22}[0-9]"
+LIKE_PHONE = r"(?<![0-9])[0-9(][0-9\x20().-]{6,22}[0-9](?![0-9])"
+COUNTRY_CODE = r"^[0-9]{1,3}(?:[\x20.-]+|(?=\())"
+NO_PHONE = r"^(?:[0-9]+|[0-9]{4}([\x20.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([\x20.-])[0-9]{1,2}\2[0-9]{4})$"    # digits in one run, dates
 CUES = r"(?i)(?:tel|phone|call|fax|mobile|mail|contact)\W{0,3}$"
 TRAINING_DOCS = 20_000   # the trees are fitted on the proposals of so many documents at most
 LEAST_EXAMPLES = 20      # of either kind; with fewer, nothing is added to the base spans
-PRECISION = 0.98         # of the added spans, on documents not used for fitting
+PRECISION = 0.98         # of the selected proposals that are known to be right or wrong, on documents not used for fitting
 TREES, DEPTH = 10, 3
 
 
@@ -92,13 +98,18 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
 
 
+def written_form(value: Column) -> list[Column]:
+    """The features that depend on the candidate's characters alone."""
+    return [F.length(digits(value)), F.length(value), F.regexp_count(value, F.lit("[0-9]+")), F.regexp_count(value, F.lit(r"[()]")),
+            F.regexp_count(value, F.lit(r"\.")), F.regexp_count(value, F.lit("-")), F.regexp_count(value, F.lit("[0-9]{7}")),
+            F.regexp_count(value, F.lit(r"[^\p{ASCII}]"))]
+
+
 def proposals(text: Column) -> Column:
     """Loose candidates with the features the trees see."""
     def described(x: Column, kind: int) -> Column:
         value, before = x["value"], F.substring(text, F.greatest(x["start"] - 11, F.lit(1)), F.least(x["start"], F.lit(12)))
-        features = [F.length(digits(value)), F.length(value), F.regexp_count(value, F.lit("[0-9]+")), F.regexp_count(value, F.lit(r"[()]")),
-                    F.regexp_count(value, F.lit(r"\.")), F.regexp_count(value, F.lit("-")), F.regexp_count(value, F.lit("[0-9]{7}")),
-                    F.regexp_count(value, F.lit(r"[^\p{ASCII}]")), F.lit(kind), before.rlike(CUES).cast("int")]
+        features = [*written_form(value), F.lit(kind), before.rlike(CUES).cast("int")]
         return F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), value.alias("value"),
                         F.array(*[f.cast("double") for f in features]).alias("features"))
     return F.concat(F.transform(found(text, LIKE_EMAIL, F.contains(text, F.lit("@"))), lambda x: described(x, 0)),
@@ -115,6 +126,31 @@ def score(features: Column, model: SpanModel) -> Column:
     return reduce(Column.__add__, [branch(tree) * weight for weight, tree in model.trees])
 
 
+def labelled_proposals(rows: DataFrame) -> DataFrame:
+    """Proposals with ``label``, 1 on a base span and 0 elsewhere, without those that may be phone numbers lacking their ``+``.
+
+    ``rows`` holds a proposal ``x`` and the base spans of its document. In the
+    result, ``local`` has the features of a base phone number written without its
+    country code; it is null for all other proposals.
+    """
+    x, value = F.col("x"), F.col("x.value")
+
+    def shape(number: Column) -> Column:
+        return F.regexp_replace(number, "[0-9]", "9")
+
+    on_phone = F.exists("base", lambda b: (b["kind"] == 3) & (b["start"] + 1 == x["start"]) & (b["end"] == x["end"])) & ~value.rlike(NO_PHONE)
+    local = F.when(on_phone & value.rlike(COUNTRY_CODE), F.regexp_replace(value, COUNTRY_CODE, ""))
+    local = F.when(~local.rlike(NO_PHONE), local)
+    label = overlaps(x, F.filter("base", lambda b: b["kind"].isin(0, 3)))
+    unsure = ~label & ~overlaps(x, F.col("base")) & ~value.rlike(NO_PHONE)
+    rows = checkpointed(rows.select(
+        "doc_id", "x.features", label.cast("double").alias("label"), F.when(unsure, shape(value)).alias("unsure"),
+        F.when(on_phone, F.array(shape(value), shape(local))).alias("shapes"),
+        F.when(local.isNotNull(), F.concat(F.array(*[f.cast("double") for f in written_form(local)]), F.slice("x.features", 9, 2))).alias("local")))
+    phones = rows.select(F.explode("shapes").alias("unsure")).where("unsure is not null").distinct()
+    return checkpointed(rows.join(F.broadcast(phones), "unsure", "left_anti").select("doc_id", "features", "label", "local"))
+
+
 def fit_spans(docs: DataFrame, most: int = TRAINING_DOCS) -> SpanModel | None:
     """Trees and threshold, from the proposals of at most ``most`` documents that have any.
 
@@ -126,14 +162,14 @@ def fit_spans(docs: DataFrame, most: int = TRAINING_DOCS) -> SpanModel | None:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
             .select("doc_id", base_spans(text).alias("base"), proposals(text).alias("proposals"))
             .select("doc_id", "base", F.explode("proposals").alias("x")))
-    known = F.filter("base", lambda b: b["kind"].isin(0, 3))
-    rows = checkpointed(rows.select(
-        "x.features", overlaps(F.col("x"), known).cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held_out")))
+    rows = labelled_proposals(rows).withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0)
     seen = {(row["held_out"], row["label"]): row["count"] for row in rows.groupBy("held_out", "label").count().collect()}
     if min(seen.get((part, label), 0) for part in (False, True) for label in (0.0, 1.0)) < LEAST_EXAMPLES:
         return None
+    examples = rows.where("not held_out")
+    examples = examples.select("label", "features").unionByName(examples.where("local is not null").select("label", F.col("local").alias("features")))
     fitted = GBTClassifier(labelCol="label", featuresCol="x", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
-        rows.where("not held_out").select("label", array_to_vector("features").alias("x")))
+        examples.select("label", array_to_vector("features").alias("x")))
 
     def plain(node):
         if node.getClass().getSimpleName() == "LeafNode":

@@ -187,6 +187,23 @@ def test_learned_spans_find_numbers_without_their_plus(spark):
     assert len(found[1]["spans"]) == 1 and not found[2]["spans"]
 
 
+def test_learned_spans_in_a_corpus_that_often_lacks_the_plus(spark):
+    rng = random.Random(6)
+    rows, lacking = [], set()
+    for i in range(1200):
+        phone = f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+        other = rng.choice([str(rng.randint(10**8, 10**15)), f"{rng.randint(1990, 2030)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}"])
+        start = ("+1 ", "+1 ", "1 " if i % 4 else "")[i % 3]
+        if i % 3 == 2:
+            lacking.add(2 * i)
+        rows += [(2 * i, f"stone {start}{phone} river"), (2 * i + 1, f"stone {other} river")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+    added = rows_of(found.where("size(spans) > size(base)").withColumn("out", personal_data.redacted(F.col("text"), F.col("spans"))))
+    assert set(added) == lacking
+    assert {row["out"] for row in added.values()} == {"stone <PHONE> river"}
+
+
 def test_line_cleaning(spark):
     rng = random.Random(6)
     good = "\n".join(" ".join(f"word{rng.randint(0, 10**6)}" for _ in range(20)) + "." for _ in range(5))
