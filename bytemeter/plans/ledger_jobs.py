@@ -7,9 +7,12 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bytemeter.functions.json_fields import is_uuid
 from bytemeter.operators import decoding, ledger, matching
 from bytemeter.plans import usage_jobs
 from bytemeter.schemas import LEDGER_COLUMNS
@@ -236,8 +239,9 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
     Every message is classified and matched once, and the result is staged
     as a table in ``side_dir``. From the stage, matched records are appended
     to the ledger (the later message wins among equal keys), invalid
-    messages go to a quarantine and unmatched records to a pending table for
-    a later run. Rerunning a committed batch changes nothing.
+    messages go to a quarantine and unmatched records to a pending table, from
+    which ``release_pending_usage`` takes them. Rerunning a committed batch
+    changes nothing.
     """
     stage_path = join_path(side_dir, f"stage-{batch}")
     if table.has_batch(batch):
@@ -259,10 +263,68 @@ def ingest_usage_batch(spark: SparkSession, usage_envelopes: DataFrame, agreemen
     return {"applied": applied, "stage": stage_path}
 
 
-def ingest_ledger_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger after a batch ingest of the usage topic into the stored ledger."""
+def pending_usage(table: LedgerTable, side_dir: str) -> DataFrame | None:
+    """Usage records held as unmatched, or None before the first ingest.
+
+    They are what the latest release left and what later ingests added. The
+    ledger's commits tell which pending batches these are, so that a record
+    leaves the pending ones in the same step in which the ledger gets it. A
+    compacted copy of the ledger starts without pending records.
+    """
+    folders = []
+    for commit in table.commits():
+        if commit.kind == "release":
+            folders = [f"batch={commit.attempt}"]
+        elif commit.kind == "ingest":
+            folders.append(f"batch={commit.batch}")
+    if not folders:
+        return None
+    return table.spark.read.parquet(*[join_path(side_dir, "pending", folder) for folder in folders]).select(*decoding.USAGE_COLUMNS)
+
+
+def release_pending_usage(table: LedgerTable, agreements: DataFrame, side_dir: str, batch: str) -> DataFrame | None:
+    """Move the pending records that ``agreements`` cover into the ledger, and return them with their agreement.
+
+    ``side_dir`` is the one the ingests used. All other records stay pending,
+    as do those whose internal id is not a UUID. Rerunning a committed batch
+    changes nothing and returns the records it released. None if nothing was
+    ever ingested.
+    """
+    done = [c for c in table.commits() if c.batch == batch]
+    if done and done[0].kind != "release":
+        raise ValueError(f"the ledger has a batch {batch!r} that is no release")
+    attempt = done[0].attempt if done else uuid.uuid4().hex
+    stage_path = join_path(side_dir, f"release-{attempt}")
+    if done:
+        return matching.project_matched_records(table.spark.read.parquet(stage_path))
+    held = pending_usage(table, side_dir)
+    if held is None:
+        return None
+    matching.match_usage(held, agreements).write.parquet(stage_path)
+    staged = table.spark.read.parquet(stage_path)
+    released = matching.project_matched_records(staged)
+    # The ledger commit comes last: a run that fails before it leaves all records pending.
+    (staged.where(F.col("agreement_id").isNull() | ~F.coalesce(is_uuid(F.col("internal_id")), F.lit(False)))
+     .select(*decoding.USAGE_COLUMNS).write.parquet(join_path(side_dir, "pending", f"batch={attempt}")))
+    table.append(released, batch=batch, order_a=F.col("msg_partition"), order_b=F.col("msg_offset"), kind="release", attempt=attempt)
+    return released
+
+
+def pending_usage_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records held by a batch ingest that a later agreement covers, once they are stored in the ledger."""
+    table, side_dir = _ingested_ledger(spark, base_dir)
+    return release_pending_usage(table, usage_jobs.later_agreements(spark, base_dir), side_dir, batch="later-agreements")
+
+
+def _ingested_ledger(spark, base_dir) -> tuple[LedgerTable, str]:
+    """The stored ledger after a batch ingest of the usage topic, and the folder of its side tables."""
     table = _table_with_snapshot(spark, base_dir, "ledger")
+    side_dir = table.path + "-side"
     ingest_usage_batch(spark, read_table(spark, base_dir, "usage_messages", spread=("msg_partition", "msg_offset")),
-                       read_table(spark, base_dir, "agreement_messages"), table,
-                       table.path + "-side", batch="usage-topic")
-    return table.read()
+                       read_table(spark, base_dir, "agreement_messages"), table, side_dir, batch="usage-topic")
+    return table, side_dir
+
+
+def ingest_ledger_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger after a batch ingest of the usage topic into the stored ledger."""
+    return _ingested_ledger(spark, base_dir)[0].read()

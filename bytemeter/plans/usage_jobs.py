@@ -305,14 +305,6 @@ def later_agreements(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoding.decode_agreement_messages(read_table(spark, base_dir, LATER_AGREEMENT_MESSAGES))
 
 
-def pending_usage_release(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records held as unmatched that a later agreement covers, with that agreement."""
-    held = (matching.match_usage(matching.with_uuid_internal_id(decoded_usage(spark, base_dir)), decoded_agreements(spark, base_dir))
-            .where(F.col("agreement_id").isNull())
-            .drop("agreement_id", "billing_period_time_zone", "max_bytes_in_billing_period"))
-    return matching.match_agreements(held, later_agreements(spark, base_dir))
-
-
 def superseded_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored matches that a later, backdated agreement would now take over."""
     first, later = decoded_agreements(spark, base_dir), later_agreements(spark, base_dir)
