@@ -27,7 +27,6 @@ SYMBOL = r"[#*$%&|<>]"
 BOILERPLATE = ("licensed under", "all rights reserved", "copyright (c)", "copyright ©", "copyright 19", "copyright 20",
                "terms of use", "terms of service", "privacy policy", "accept cookies", "accept all cookies", "uses cookies",
                "sign in", "log in", "subscribe to", "enable javascript")
-PLACE_BITS = 24    # a text has fewer than 2**24 words
 LEAST_KEPT = 0.5
 
 
@@ -40,26 +39,17 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a window of three words found at least twice.
 
-    Each window becomes one number, its hash in front and its place behind, so
-    that sorting plain numbers brings equal windows together.
+    Sorting the windows' whole hashes, each with its place, brings equal windows
+    together however long the text is.
     """
-    hashes = let(words, lambda w: F.transform(F.when(F.size(w) >= 3, F.sequence(F.lit(0), F.size(w) - 3)),
-                                              lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))))
-    places = F.lit((1 << PLACE_BITS) - 1)
-
-    def found_again(h: Column) -> Column:
-        order = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, PLACE_BITS).bitwiseOR(i.cast("long"))))
-
-        def pairs(o: Column) -> Column:
-            def same(x: Column, k: Column) -> Column:
-                after = F.get(o, k + 1)
-                return F.when(F.shiftright(x, PLACE_BITS) == F.shiftright(after, PLACE_BITS),
-                              F.get(h, x.bitwiseAND(places).cast("int")) == F.get(h, after.bitwiseAND(places).cast("int")))
-            twins = F.filter(F.transform(o, lambda x, k: F.when(same(x, k), k)), lambda k: k.isNotNull())
-            return F.flatten(F.transform(twins, lambda k: F.array(F.get(o, k).bitwiseAND(places), F.get(o, k + 1).bitwiseAND(places))))
-        return let(order, pairs)
-
-    covered = F.flatten(F.transform(F.array_distinct(let(hashes, found_again)), lambda at: F.array(at, at + 1, at + 2)))
+    hashes = let(words, lambda w: F.transform(F.when(F.size(w) >= 3, F.sequence(F.lit(0), F.size(w) - 3)), lambda i: F.struct(
+        F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("at"))))
+
+    def found_again(order: Column) -> Column:
+        twins = F.filter(F.transform(order, lambda x, k: F.when(x["hash"] == F.get(order, k + 1)["hash"], k)), lambda k: k.isNotNull())
+        return F.flatten(F.transform(twins, lambda k: F.array(F.get(order, k)["at"], F.get(order, k + 1)["at"])))
+
+    covered = F.flatten(F.transform(F.array_distinct(let(F.sort_array(hashes), found_again)), lambda at: F.array(at, at + 1, at + 2)))
     return F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
 
 

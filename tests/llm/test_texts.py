@@ -215,6 +215,13 @@ def test_line_cleaning(spark):
     assert found[4]["n_repeat_words"] == 6
 
 
+def test_repeats_around_a_window_with_nearly_the_same_hash(spark):
+    x, y = "w5829672", "w980953"    # followed by "a b", their hashes share the lower 40 bits
+    docs = spark.createDataFrame([(1, f"{x} a b {y} a b {x} a b"), (2, f"{x} a b {y} a b")], "doc_id long, text string")
+    found = rows_of(line_cleaning.clean_lines(docs))
+    assert [found[i]["n_repeat_words"] for i in (1, 2)] == [6, 0]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(7)
     rows = []
