@@ -33,40 +33,50 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BYTES = [bytes((i,)) for i in range(256)]
-MOST_STATES = 200_000    # states and remembered pieces are built anew beyond these
-MOST_PIECES = 200_000
+MOST_STATES = 100_000    # states and remembered pieces are built anew beyond these
+MOST_PIECES = 70_000
+HASHES = 1 << 20         # of states reached so far
+LOOKAHEAD = 256          # bytes read before tokens are emitted
 DECODE_STEP = 4096       # ids decoded at a time
 
 
+class State(dict):
+    """A state of the transducer: the states after it by byte, as far as they are kept."""
+
+    __slots__ = ("guesses", "token", "transducer")
+
+    def __init__(self, guesses: tuple[tuple[bytes | None, bytes], ...], transducer: Transducer):
+        self.guesses = guesses             # the token before, and the bytes so far of the next one
+        self.token = guesses[-1][0]        # the last token if the text ended here
+        self.transducer = transducer
+
+    def __missing__(self, byte: int) -> State:
+        return self.transducer.move(self, byte)
+
+
 class Transducer:
-    """Encodes one pre-token at a time; see the module's description."""
+    """Encodes one pre-token at a time; see the module's description.
+
+    Most states are reached once and never again. A state is kept from the second
+    time on; one byte for each hash tells the first time from later ones.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         # Each start of a token leads to itself, so that all states share one copy of it.
         self.starts = {start: start for token in ranks for start in (token[:i] for i in range(1, len(token) + 1))}
         self.edge_pieces: tuple[dict[bytes, list[bytes]], ...] = ({}, {})
-        self.ids: dict[tuple, int] = {}
-        self.states: list[tuple[tuple[bytes | None, bytes], ...]] = []
-        self.moves: dict[int, tuple[int, bytes]] = {}    # by state and byte
-        self.settled: set[int] = set()                   # states with one guess
+        self.kept: dict[tuple, State] = {}
+        self.fitting: dict[tuple[bytes | None, bytes], bool] = {}
         self.clear()
 
     def clear(self) -> None:
-        """Forget all states but the start, which is always state 0."""
-        for kept in (self.ids, self.states, self.moves, self.settled):
-            kept.clear()
-        self.state(((None, b""),))
-
-    def state(self, guesses: tuple) -> int:
-        """A guess: the token before, and the bytes so far of the next one."""
-        found = self.ids.get(guesses)
-        if found is None:
-            found = self.ids[guesses] = len(self.states)
-            self.states.append(guesses)
-            if len(guesses) == 1:
-                self.settled.add(found)
-        return found
+        """Forget all states but the start."""
+        for state in self.kept.values():
+            state.clear()
+        self.kept.clear()
+        self.reached = bytearray(HASHES)
+        self.start = State(((None, b""),), self)
 
     def edges(self, token: bytes, side: int) -> list[bytes]:
         """The pieces at one edge of ``token`` while it is merged, from a single byte to all of it."""
@@ -104,22 +114,36 @@ class Transducer:
             else:
                 j += 1
 
-    def move(self, state: int, byte: int) -> tuple[int, bytes]:
-        """The next state, and the last token if the text ended here."""
-        if len(self.states) >= MOST_STATES:    # also within one very long pre-token
-            guesses = self.states[state]
-            self.clear()
-            state = self.state(guesses)
+    def move(self, state: State, byte: int) -> State:
+        """The state after ``byte``, made anew unless it is kept."""
         added, starts, ranks, alive, token = BYTES[byte], self.starts, self.ranks, [], None
-        for last, part in self.states[state]:    # the longest part first
+        for last, part in state.guesses:    # the longest part first
             part = starts.get(part + added)
             if part is not None:
-                alive.append((last, part))
+                guess = last, part
+                alive.append(guess)
                 # Each text has one encoding, so one guess at most ends a token here.
-                if token is None and part in ranks and self.fits(last, part):
-                    token = part
+                if token is None and part in ranks:
+                    fits = self.fitting.get(guess)
+                    if fits is None:
+                        if len(self.fitting) >= MOST_STATES:
+                            self.fitting.clear()
+                        fits = self.fitting[guess] = self.fits(last, part)
+                    if fits:
+                        token = part
         alive.append((token, b""))
-        found = self.moves[state << 8 | byte] = (self.state(tuple(alive)), token)
+        guesses = tuple(alive)
+        found = self.kept.get(guesses)
+        if found is None:
+            found = State(guesses, self)
+            place = hash(guesses) % HASHES
+            if not self.reached[place]:
+                self.reached[place] = 1
+                return found
+            if len(self.kept) >= MOST_STATES:
+                self.clear()
+            self.kept[guesses] = found
+        state[byte] = found
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -127,33 +151,42 @@ class Transducer:
         if whole is not None:
             return [whole]
         out: list[int] = []
-        state, ends, moves, settled = 0, [], self.moves, self.settled
-        for byte in piece:
-            state, token = moves.get(state << 8 | byte) or self.move(state, byte)
-            ends.append(token)
-            if state in settled:
-                out += self.tokens(ends)
-                ends = []
-        return out + self.tokens(ends)
-
-    def tokens(self, ends: list[bytes]) -> list[int]:
-        """The tokens up to the last border, given the last token at every byte."""
-        found, i = [], len(ends)
+        state, path = self.start, []
+        for i in range(0, len(piece), LOOKAHEAD):
+            for byte in piece[i:i + LOOKAHEAD]:
+                state = state[byte]
+                path.append(state)
+            if i + LOOKAHEAD < len(piece):
+                # With one guess left, no later byte changes the tokens before it.
+                settled = next((k for k in range(len(path), 0, -1) if len(path[k - 1].guesses) == 1), 0)
+                out += self.tokens(path[:settled])
+                del path[:settled]
+        return out + self.tokens(path)
+
+    def tokens(self, path: list[State]) -> list[int]:
+        """The tokens up to the last state, which ends one."""
+        found, i = [], len(path)
         while i:
-            found.append(self.ranks[ends[i - 1]])
-            i -= len(ends[i - 1])
+            token = path[i - 1].token
+            found.append(self.ranks[token])
+            i -= len(token)
         return found[::-1]
 
 
 class Pieces(dict):
-    """Packed ids by pre-token, encoded when first asked for."""
+    """Packed ids by pre-token, encoded when first asked for.
+
+    A full table becomes the older one, from which pieces in use come back.
+    """
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self.transducer.encode(piece.encode("utf-8"))).tobytes()
+        packed = self.older.get(piece) or array("I", self.transducer.encode(piece.encode("utf-8"))).tobytes()
         if len(self) >= MOST_PIECES:
+            self.older = dict(self)
             self.clear()
         if len(piece) < 100:
             self[piece] = packed

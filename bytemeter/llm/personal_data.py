@@ -32,9 +32,9 @@ from bytemeter.session import checkpointed
 KINDS = ("email", "ip", "card", "phone")
 # A match can only start where a run of its first characters does, or where the
 # match before it ended; saying so keeps the search linear in very long runs.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]+){3}"
-CARD = r"[0-9](?:[\x20-]?[0-9])+"
+CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
@@ -158,8 +158,10 @@ def fit_spans(docs: DataFrame, most: int = TRAINING_DOCS) -> SpanModel | None:
     of the documents kept out of the fit. None if there are too few examples.
     """
     text = F.col("text")
-    rows = (docs.where("text is not null").where(text.rlike(r"@|[0-9][\x20.()-]*[0-9]"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    # Only ids are sorted; the texts they pick are searched where they lie.
+    picked = (docs.where("text is not null").where(text.rlike(r"@|[0-9][\x20.()-]*[0-9]"))
+              .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    rows = (docs.where("text is not null").join(F.broadcast(picked), "doc_id", "left_semi")
             .select("doc_id", base_spans(text).alias("base"), proposals(text).alias("proposals"))
             .select("doc_id", "base", F.explode("proposals").alias("x")))
     rows = labelled_proposals(rows).withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0)

@@ -77,7 +77,7 @@ def test_bpe_with_few_states_kept(codec, monkeypatch):
     for _ in range(200):
         text = "".join(rng.choices("abcdefetaoinsé漢", k=rng.randint(100, 400)))
         assert list(array("I", codec.encode(text))) == own.encode_ordinary(text)
-    assert len(codec.pieces.transducer.states) <= 42
+    assert len(codec.pieces.transducer.kept) <= 40
 
 
 def test_bpe_of_documents(docs, texts):
@@ -266,3 +266,11 @@ def test_empty_tables(spark, docs):
 def test_ids_are_packed_as_32_bit_numbers(codec):
     assert hashlib.sha256(codec.encode("")).hexdigest() == hashlib.sha256(b"").hexdigest()
     assert len(codec.encode("a")) == 4
+
+
+def test_very_long_matches(spark):
+    # Made-up texts: endless digits, an address with very many labels, a spaced number.
+    texts = ["7" * 1_000_000, "ann@" + "a." * 100_000 + "com", "1 " * 100_000 + "x", "+1" + " 2" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("found", personal_data.base_spans(F.col("text")))
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in rows.collect()}
+    assert spans == {0: [], 1: [(0, 0, len(texts[1]))], 2: [], 3: []}
