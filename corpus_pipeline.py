@@ -16,6 +16,14 @@ from bytemeter.session import new_work_path
 SMALL = 2_000_000    # rows of an id and a number that may be broadcast
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per doc_id; rows that share one are a single document, read from the least of them."""
+    if not docs.groupBy("doc_id").count().where("count > 1").take(1):
+        return docs
+    rest = [c for c in docs.columns if c != "doc_id"]
+    return docs.groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("_rest")).select("doc_id", "_rest.*").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier clean than hostile, by a model of the labelled ones."""
     model = toxicity.fit_severity(docs, read_table(spark, tables_dir, "labels"))
@@ -25,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group that shares 80% of its runs of five words."""
+    docs = one_row_each(docs)
     groups = similar_documents.similar_documents(docs, width=5, percent=80)
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(if_small(copies, SMALL), "doc_id", "left_anti").select(docs.columns)
@@ -32,13 +41,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+    # Other columns are packed up, so that none of them can clash with those of the search.
+    packed = docs.select("text", F.struct(docs.columns).alias("_doc"))
+    found = personal_data.find_personal_data(packed, personal_data.fit_spans(docs.select("doc_id", "text")))
     text = F.when(F.col("text").isNotNull(), personal_data.redacted(F.col("text"), F.col("spans")))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return found.select("_doc", text.alias("text")).select(
+        *[F.col("text") if c == "text" else F.length("text").cast("long").alias(c) if c == "n_chars" else F.col("_doc")[c].alias(c)
+          for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
+    docs = one_row_each(docs)
     copies = mixing.mix_documents(docs).select("doc_id", F.col("copies").alias("_copies"))
     return (docs.join(if_small(copies, SMALL), "doc_id").where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
