@@ -20,14 +20,18 @@ holds at least four periods and six words. Per document:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 GROUP = 5    # words; every group of a run has a copy one period before or after it
-RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
+RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -167,20 +171,23 @@ def runs_and_rest(text: str | None) -> tuple[np.ndarray, bytes]:
     return runs, b" ".join(words)
 
 
-def with_periodic_runs(docs: DataFrame, text: Column | None = None) -> DataFrame:
+def with_periodic_runs(docs: DataFrame) -> DataFrame:
     """Adds ``runs`` (start, length and period in words, by start) and ``collapsed``.
 
     ``collapsed`` holds the words joined by single spaces, each run cut down to its
     first period. A null or empty text has no runs and collapses to an empty one.
     Other columns stay, except for any that have these two names.
     """
-    @F.pandas_udf(f"runs {RUNS}, collapsed string")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        found = [runs_and_rest(text) for text in texts]
-        return pd.DataFrame({"runs": [[dict(zip(("start", "length", "period"), run)) for run in runs.tolist()] for runs, _ in found],
-                             "collapsed": [rest.decode() for _, rest in found]})
-    found = docs.withColumn("_found", search(F.col("text") if text is None else text))
-    return found.withColumns({"runs": F.col("_found.runs"), "collapsed": F.col("_found.collapsed")}).drop("_found")
+    others = docs.drop("runs", "collapsed")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [runs_and_rest(text) for text in batch.column("text").to_pylist()]
+            runs = pa.array([[dict(zip(RUN.names, run)) for run in runs.tolist()] for runs, _ in found], pa.list_(RUN))
+            rest = pa.array([rest.decode() for _, rest in found], pa.string())
+            yield batch.append_column("runs", runs).append_column("collapsed", rest)
+    schema = T.StructType([*others.schema.fields, T.StructField("runs", from_arrow_type(pa.list_(RUN))), T.StructField("collapsed", T.StringType())])
+    return others.mapInArrow(search, schema)
 
 
 def most_repeated(runs: Column) -> Column:
