@@ -21,7 +21,7 @@ from bytemeter.plans import usage_jobs
 from bytemeter.session import checkpointed, join_path, new_work_path
 from bytemeter.sources import files, fs
 from bytemeter.sources.tables import USAGE_LINES, read_table
-from bytemeter.sources.topics import envelope, stream_id, with_positions
+from bytemeter.sources.topics import envelope, publish_batch, published, stream_id
 
 # Reference SQL (DuckDB dialect, tables as views) of the folder listing jobs.
 SKIP_INCOMPLETE_FILES_SQL = """
@@ -81,31 +81,11 @@ def encode_usage_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- publishing -------------------------------------------------------------------
 
-def publish_batch(spark: SparkSession, df: DataFrame, topic: str, batch: str) -> None:
-    """Append one batch of envelopes to a topic folder, at most once per batch.
-
-    Files are written to a staging folder first (hidden from readers by its
-    '_' prefix) and then renamed into the topic under names derived from the
-    batch, so a replayed batch neither duplicates nor half-writes messages.
-    Messages that have no partition and offset yet get them here.
-    """
-    if "msg_offset" not in df.columns:
-        df = with_positions(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    staging = join_path(topic, "_staging", f"batch={batch}")
-    df.write.mode("overwrite").parquet(staging)
-    for k, path in enumerate(sorted(p for p in fs.list_files(spark, staging) if p.endswith(".parquet"))):
-        target = join_path(topic, f"batch-{batch}-{k:05d}.parquet")
-        if not fs.exists(spark, target):
-            fs.rename(spark, path, target)
-    # The staging folder was written above, in this call.
-    fs.remove_tree(spark, staging)
-
-
 def publish_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed usage records published to a usage-topic folder, read back."""
     topic = new_work_path(spark, "usage-topic")
     publish_batch(spark, messages.publish_usage(_parsed_with_ids(spark, base_dir)), topic, "0")
-    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
+    return published(spark, topic).drop("msg_partition", "msg_offset")
 
 
 def import_envelopes(classified: DataFrame, on_bad: str = "fail") -> DataFrame:
@@ -168,7 +148,7 @@ def import_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_path(spark, "import")
     topic, quarantine = join_path(work, "topic"), join_path(work, "quarantine")
     import_lines(spark, _lines(spark, base_dir), topic, quarantine, "0", on_bad="divert")
-    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
+    return published(spark, topic).drop("msg_partition", "msg_offset")
 
 
 # --- export -------------------------------------------------------------------------
@@ -226,7 +206,7 @@ def publish_agreements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Agreements published to an agreements-topic folder, read back."""
     topic = new_work_path(spark, "agreements-topic")
     publish_batch(spark, messages.publish_agreements(usage_jobs.decoded_agreements(spark, base_dir)), topic, "0")
-    return spark.read.parquet(topic)
+    return published(spark, topic)
 
 
 def encode_notification_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +219,7 @@ def publish_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = new_work_path(spark, "notifications-topic")
     publish_batch(spark, messages.publish_notifications(usage_jobs.usage_notifications(spark, base_dir)),
                   topic, "0")
-    return spark.read.parquet(topic).drop("msg_partition", "msg_offset")
+    return published(spark, topic).drop("msg_partition", "msg_offset")
 
 
 def meter_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:

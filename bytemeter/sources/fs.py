@@ -6,6 +6,8 @@ folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,12 +51,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a marker); parents are created as needed."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -64,3 +60,27 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears under its name only when complete."""
+    folder, _, name = path.rpartition("/")
+    partial = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    fs, p = _fs(spark, partial)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not rename(spark, partial, path):
+        raise OSError(f"could not create {path}")

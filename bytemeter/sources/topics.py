@@ -4,19 +4,38 @@ A topic is read and written either through Spark's Kafka connector, when
 bootstrap servers are given, or as a folder of Parquet envelopes. The folder
 form keeps the producer timestamp, which the Kafka sink cannot set, and is
 what a batch job or a test uses. Both give the same envelope columns.
+
+``publish_batch`` adds to a folder one whole batch at a time. Each batch lies in a
+folder of its own, and readers follow the list of batches (see ``commits``)::
+
+    attempt-<id>/part-*.parquet    the messages of one batch
+    batches/                       the list
+
+Folders of plain Parquet files without such a list are read as they are.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter.schemas import ENVELOPE
 from bytemeter.session import configure, join_path
+from bytemeter.sources import fs
+from bytemeter.sources.commits import CommitLog
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
+BATCHES = "batches"
+ARROW_ENVELOPE = pa.schema([("msg_partition", pa.int32()), ("msg_offset", pa.int64()), ("msg_key", pa.binary()),
+                            ("msg_value", pa.binary()), ("msg_time", pa.timestamp("us", tz="UTC"))])
 
 
 def from_kafka_rows(df: DataFrame) -> DataFrame:
@@ -35,7 +54,62 @@ def read_topic(spark: SparkSession, location: str, kafka_servers: str | None = N
                                .option("kafka.bootstrap.servers", kafka_servers)
                                .option("subscribe", location)
                                .option("startingOffsets", starting_offsets).load())
-    return spark.read.schema(ENVELOPE).parquet(location)
+    if not _has_batches(spark, location):
+        return spark.read.schema(ENVELOPE).parquet(location)
+    return published(spark, location, ENVELOPE)
+
+
+def _has_batches(spark: SparkSession, location: str) -> bool:
+    return fs.exists(spark, join_path(location, BATCHES))
+
+
+def published(spark: SparkSession, topic: str, schema=None) -> DataFrame:
+    """The messages of all published batches of a folder, by default with the columns they were written with."""
+    folders = [join_path(topic, f"attempt-{c.attempt}") for c in CommitLog(spark, join_path(topic, BATCHES)).entries()]
+    if not folders:
+        return spark.createDataFrame([], schema or ENVELOPE)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+
+
+def publish_batch(spark: SparkSession, df: DataFrame, topic: str, batch: str) -> bool:
+    """Add one batch of envelopes to a topic folder, in one step and at most once.
+
+    A run that stops earlier leaves a folder that no reader looks at, and the
+    repeated run writes the whole batch anew. Messages that have no partition and
+    offset yet get them here. Returns False if the batch was there already.
+    """
+    log = CommitLog(spark, join_path(topic, BATCHES))
+    done = log.entries()
+    if any(c.batch == batch for c in done):
+        return False
+    if "msg_offset" not in df.columns:
+        df = with_positions(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    attempt = uuid.uuid4().hex
+    df.write.parquet(join_path(topic, f"attempt-{attempt}"))
+    log.add(done[-1].version + 1 if done else 0, "publish", batch, attempt)
+    return True
+
+
+def _published_stream(spark: SparkSession, topic: str, max_batches_per_trigger: int | None) -> DataFrame:
+    """Follows the list of batches: its markers are the stream's files, and tasks read the messages they name."""
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, path = arrow_fs.FileSystem.from_uri(topic)
+        for batch in batches:
+            folders = [f"{path}/attempt-{attempt}" for attempt in batch["value"]]
+            found = [f.path for folder in folders for f in store.get_file_info(arrow_fs.FileSelector(folder)) if f.path.endswith(".parquet")]
+            yield pd.DataFrame({"path": found})
+
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = arrow_fs.FileSystem.from_uri(topic)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                for rows in parquet.ParquetFile(store.open_input_file(path)).iter_batches(10_000, columns=ARROW_ENVELOPE.names):
+                    yield from pa.Table.from_batches([rows]).select(ARROW_ENVELOPE.names).cast(ARROW_ENVELOPE).to_batches()
+    markers = spark.readStream.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.publish.*")
+    if max_batches_per_trigger:
+        markers = markers.option("maxFilesPerTrigger", str(max_batches_per_trigger))
+    listed = markers.load(join_path(topic, BATCHES)).mapInPandas(files, "path string")
+    return listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(messages, ENVELOPE)
 
 
 def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | None = None,
@@ -45,7 +119,9 @@ def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | N
 
     Where a restart resumes is kept in the query's checkpoint: consumed Kafka
     offsets, or the set of envelope files already read. ``file_glob`` picks
-    the topic's files when the folder holds other data too.
+    the topic's files when the folder holds other data too. A folder that
+    ``publish_batch`` writes to is followed batch by batch; there,
+    ``max_files_per_trigger`` counts batches.
     """
     configure(spark)
     if kafka_servers:
@@ -53,6 +129,8 @@ def read_topic_stream(spark: SparkSession, location: str, kafka_servers: str | N
                                .option("kafka.bootstrap.servers", kafka_servers)
                                .option("subscribe", location)
                                .option("startingOffsets", starting_offsets).load())
+    if not file_glob and _has_batches(spark, location):
+        return _published_stream(spark, location, max_files_per_trigger)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -90,7 +168,7 @@ def with_positions(messages: DataFrame, partitions: int) -> DataFrame:
     continues above an earlier one without reading the topic. Batches of one
     topic must be written one after another.
     """
-    start = time.time_ns() // 1_000_000 << 20
+    start = time.time_ns() // 1_000_000 << 20    # never twice in one process, as every batch takes longer than that to store
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))    # the row's number in its partition
     placed = messages.drop("msg_partition", "msg_offset").repartition(partitions, "msg_key").sortWithinPartitions("msg_time")
     return placed.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.lit(start) + row})

@@ -2,12 +2,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bytemeter.operators import decoding, messages
 from bytemeter.plans.file_jobs import export_usage_files, import_envelopes, import_lines, start_import_stream
-from bytemeter.sources import files
-from bytemeter.sources.topics import read_topic
+from bytemeter.schemas import ENVELOPE
+from bytemeter.sources import files, fs
+from bytemeter.sources.topics import publish_batch, published, read_topic, read_topic_stream
 
 LINES = "file_name string, line_no int, line string, file_modified_at timestamp"
 GOOD = "ca9681a2-d5fd-47bc-91bc-34ca6d26b6c5;2020-01-01T07:00+01:00[Europe/Warsaw];48000000001;4124"
@@ -115,7 +117,7 @@ def test_import_stream_reads_each_new_file_once(spark, scratch):
         f.write(GOOD + "\n")
     start_import_stream(spark, folder, topic, quarantine, checkpoint, on_bad="divert",
                         trigger={"availableNow": True}).awaitTermination()
-    assert sorted(r.file_name for r in spark.read.parquet(topic).collect()) == ["idr_1.csv", "idr_2.csv"]
+    assert sorted(r.file_name for r in published(spark, topic).collect()) == ["idr_1.csv", "idr_2.csv"]
     assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["fields"]
 
 
@@ -159,3 +161,35 @@ def test_an_unknown_zone_keeps_the_time(spark, scratch):
     export_usage_files(usage, os.path.join(scratch, "out"), files_count=1)
     line = files.read_usage_files(spark, os.path.join(scratch, "out")).first().line
     assert line == "e1;2020-01-01T06:00Z;48;1"
+
+
+def test_a_stopped_import_gives_every_line_once(spark, scratch, monkeypatch):
+    topic, bad = os.path.join(scratch, "topic"), os.path.join(scratch, "bad")
+    lines = lines_df(spark, [("f", i, f"e{i};2020-01-01T07:{i % 60:02}Z;48{i % 7};{i}") for i in range(500)]).repartition(5)
+    for failing, name in ((fs, "write_text"), (DataFrameWriter, "parquet")):    # before the batch is listed, and while it is written
+        with monkeypatch.context() as m, pytest.raises(OSError, match="stopped"):
+            m.setattr(failing, name, lambda *args: (_ for _ in ()).throw(OSError("stopped")))
+            import_lines(spark, lines, topic, bad, "b")
+        assert not fs.exists(spark, os.path.join(topic, "batches"))
+    for _ in range(2):    # the second run adds nothing
+        import_lines(spark, lines.repartition(3), topic, bad, "b")
+        assert sorted(r.line_no for r in published(spark, topic).collect()) == list(range(500))
+
+
+def test_a_stream_follows_whole_batches(spark, scratch):
+    topic, sink = os.path.join(scratch, "topic"), os.path.join(scratch, "sink")
+
+    def follow():
+        query = (read_topic_stream(spark, topic, max_files_per_trigger=1).writeStream.format("parquet").option("path", sink)
+                 .option("checkpointLocation", os.path.join(scratch, "c")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        return sorted((r.msg_offset, r.msg_value, r.msg_time) for r in spark.read.parquet(sink).collect())
+    at = dt.datetime(2020, 1, 1, 5, 0, 0, 1000)
+    first = spark.createDataFrame([(0, i, b"k", str(i).encode(), at) for i in range(50)], ENVELOPE)
+    assert publish_batch(spark, first.repartition(4), topic, "a")
+    spark.createDataFrame([(0, 99, b"k", b"unlisted", at)], ENVELOPE).write.parquet(os.path.join(topic, "attempt-lost"))
+    assert follow() == [(i, str(i).encode(), at) for i in range(50)]
+    publish_batch(spark, first.limit(1).selectExpr("msg_partition", "50L msg_offset", "msg_key", "null msg_value", "msg_time"), topic, "b")
+    publish_batch(spark, first.limit(0), topic, "c")
+    assert not publish_batch(spark, first, topic, "a")
+    assert len(follow()) == 51 == read_topic(spark, topic).count()

@@ -1,11 +1,14 @@
 """Ledger commits and batch names when runs fail or streams start anew."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from bytemeter.operators.ordering import with_global_position
 from bytemeter.plans import stream_jobs
 from bytemeter.schemas import LEDGER
+from bytemeter.sources import commits, fs
 from bytemeter.sources.ledger_table import LedgerTable, ledger_table
 from bytemeter.sources.tables import read_table
 
@@ -48,3 +51,58 @@ def test_global_positions_have_no_gaps(spark):
     rows = spark.range(300_000).select(F.xxhash64("id").alias("key"), F.lit("kept").alias("more"))
     found = with_global_position(rows, ["key"], partitions=7)
     assert found.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()[:] == (300_000, 1, 300_000)
+
+
+def test_a_long_list_of_commits_is_read_from_a_summary(spark, scratch, monkeypatch):
+    monkeypatch.setattr(commits, "FOLDER", 10)
+    log = commits.CommitLog(spark, f"{scratch}/log")
+    fs.write_text(spark, f"{scratch}/log/{0:012d}.create..", "")    # as written before there were folders
+    for version in range(1, 47):
+        log.add(version, "ingest", f"batch {version}", f"a{version}")
+    listed = []
+    monkeypatch.setattr(fs, "list_names", lambda spark, path, real=fs.list_names: listed.append(path) or real(spark, path))
+    found = log.entries()
+    assert [c.version for c in found] == list(range(47)) and found[33] == commits.Commit(33, "ingest", "batch 33", "a33")
+    assert len(listed) == 2    # the list itself and its last folder
+
+
+def test_corrections_hold_in_any_order(spark, scratch):
+    def usage(name, size, position):
+        return lambda t: t.append(ledger_rows(spark, (2024, 1, "r", size)), batch=name, order_a=F.lit(position), kind="ingest")
+
+    def correction(name, size, received):
+        return lambda t: t.append(ledger_rows(spark, (2024, 1, "r", size)), batch=name, order_a=F.lit(received), kind="corrections", series="corrections")
+    steps = [usage("u", 100, 7), correction("c1", 5, 20), correction("c2", 4, 10)]
+    for number, order in enumerate(permutations(steps)):
+        table = ledger_table(spark, f"{scratch}/{number}")
+        table.append(ledger_rows(spark, (2024, 1, "r", 1), (2024, 1, "s", 2)), batch="load", kind="load")
+        for step in order:
+            step(table)
+        assert sorted(r.recorded_bytes for r in table.read().collect()) == [2, 5]
+    compacted = table.compact(f"{scratch}/compacted")
+    usage("later", 9, 1)(compacted)    # what a compaction settled yields to new rows
+    assert sorted(r.recorded_bytes for r in compacted.read().collect()) == [2, 9]
+
+
+def test_a_month_is_sorted_by_agreement(spark, scratch):
+    table = ledger_table(spark, f"{scratch}/ledger")
+    rows = spark.range(4000).select(F.concat(F.lit("a"), F.pmod(F.xxhash64("id"), F.lit(100)).cast("string")).alias("agreement_id"), F.lit(2024).alias("year"),
+                                    F.lit(1).alias("month"), F.timestamp_seconds(F.col("id")).alias("recorded_at"),
+                                    F.col("id").cast("string").alias("internal_record_id"), F.col("id").alias("recorded_bytes"))
+    with_files(spark, 8, lambda: table.append(rows.repartition(6), batch="b"))
+    files = table.stored_rows().groupBy(F.input_file_name().alias("file")).agg(F.min("agreement_id").alias("low"), F.max("agreement_id").alias("high"))
+    spans = sorted((r.low, r.high) for r in files.collect())
+    assert len(spans) == 8 and all(a.high <= b.low for a, b in zip(files.orderBy("low", "high").collect(), files.orderBy("low", "high").collect()[1:]))
+
+
+def with_files(spark, number, write):
+    """``write()`` with so many shuffle partitions that stay apart however small they are."""
+    held = {"spark.sql.shuffle.partitions": str(number), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    try:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        write()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
