@@ -34,6 +34,7 @@ DEFAULT_ID_COLUMNS = ("msg_partition", "msg_offset")
 # Width of the time chunks that running sums are split into.
 DEFAULT_CHUNK_SECONDS = 600
 GROUP = ["agreement_id", "period_start"]
+BEFORE_ALL_CHUNKS = -(1 << 62)
 
 
 def assign_billing_periods(matched: DataFrame) -> DataFrame:
@@ -145,23 +146,43 @@ def usage_notifications(periods: DataFrame, clock: Column, id_columns=DEFAULT_ID
     first crossing, carrying the running sum there, and one
     BILLING_PERIOD_CLOSED row with the full total once the period has ended.
     """
-    # One per-chunk table serves both outputs: its prefix gives the running
-    # sums, and summed over a period it gives the closing totals.
-    rows = periods.withColumn("_chunk", _chunk(chunk_seconds))
-    chunks = rows.groupBy(*GROUP, "_chunk").agg(
-        F.count(F.lit(1)).alias("_chunk_rows"), F.sum("recorded_bytes").alias("_chunk_sum"),
-        F.max(_last_row(id_columns)).alias("_chunk_last"))
-    running = positions_from_prefix(rows, chunk_prefix(chunks, GROUP, "recorded_bytes"), GROUP,
-                                    _order_struct(id_columns), "recorded_bytes", running="running_bytes")
-    alerts = first_plan_crossing(running).withColumn("type", F.lit(DATA_PLAN_EXCEEDED))
-    totals = (chunks.groupBy(*GROUP)
-              .agg(F.sum("_chunk_sum").alias("_total"), F.sum("_chunk_rows").alias("_records"),
-                   F.max("_chunk_last").alias("_last"))
-              .select(*_period_total_columns("_last", F.col("_total"), F.col("_records"))))
-    closed = closed_period_totals(totals, clock).withColumn("type", F.lit(BILLING_PERIOD_CLOSED))
+    # One table of parts serves both outputs.
+    parts = usage_parts(periods, id_columns, chunk_seconds)
+    alerts = crossings_after(periods, parts, id_columns, chunk_seconds).withColumn("type", F.lit(DATA_PLAN_EXCEEDED))
+    closed = closed_period_totals(totals_of_parts(parts), clock).withColumn("type", F.lit(BILLING_PERIOD_CLOSED))
     return alerts.select(*NOTIFICATION_COLUMNS).unionByName(closed.select(*NOTIFICATION_COLUMNS))
 
 
+def usage_parts(periods: DataFrame, id_columns=DEFAULT_ID_COLUMNS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Partial results of billing periods, one per time chunk: rows, bytes and last row.
+
+    Parts of a period can be combined in any grouping (``merge_parts``).
+    """
+    return (periods.withColumn("_chunk", _chunk(chunk_seconds)).groupBy(*GROUP, "_chunk")
+            .agg(F.count(F.lit(1)).alias("_chunk_rows"), F.sum("recorded_bytes").alias("_chunk_sum"),
+                 F.max(_last_row(id_columns)).alias("_chunk_last")))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One part per billing period, which comes before every chunk of later usage."""
+    return (parts.groupBy(*GROUP).agg(F.sum("_chunk_rows").alias("_chunk_rows"), F.sum("_chunk_sum").alias("_chunk_sum"),
+                                      F.max("_chunk_last").alias("_chunk_last"))
+            .withColumn("_chunk", F.lit(BEFORE_ALL_CHUNKS)))
+
+
+def totals_of_parts(parts: DataFrame) -> DataFrame:
+    """Period totals from parts, as ``period_usage`` gives them from rows."""
+    return merge_parts(parts).select(*_period_total_columns("_chunk_last", F.col("_chunk_sum"), F.col("_chunk_rows")))
+
+
+def crossings_after(periods: DataFrame, parts: DataFrame, id_columns=DEFAULT_ID_COLUMNS,
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """First plan crossings among the rows of ``periods``, given the parts of all usage up to them."""
+    rows = periods.withColumn("_chunk", _chunk(chunk_seconds))
+    return first_plan_crossing(positions_from_prefix(
+        rows, chunk_prefix(parts, GROUP, "recorded_bytes"), GROUP, _order_struct(id_columns), "recorded_bytes", running="running_bytes"))
+
+
 def merge_period_usage(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two partial period totals of the same periods.
 
