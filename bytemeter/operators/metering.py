@@ -35,6 +35,7 @@ DEFAULT_ID_COLUMNS = ("msg_partition", "msg_offset")
 DEFAULT_CHUNK_SECONDS = 600
 GROUP = ["agreement_id", "period_start"]
 BEFORE_ALL_CHUNKS = -(1 << 62)
+ARRIVALS_PER_CHUNK = 100_000    # messages of each topic partition that are ordered together
 
 
 def assign_billing_periods(matched: DataFrame) -> DataFrame:
@@ -220,3 +221,43 @@ def open_period_status(totals: DataFrame, clock: Column) -> DataFrame:
         cap.alias("max_bytes_in_billing_period"),
         F.when(cap != 0, total.cast("double") / cap.cast("double")).alias("used_fraction"),
         (total >= cap).alias("reached"))
+
+
+def arrival_notifications(periods: DataFrame, clock: Column, id_columns=("msg_offset", "msg_partition"),
+                          chunk_rows: int = ARRIVALS_PER_CHUNK) -> DataFrame:
+    """Notifications as a service sends them that adds up usage in the order it arrives.
+
+    ``id_columns`` give that order, a number first. The plan is reached at the first
+    arrival whose running total reaches its cap. The closing total names the record
+    that arrived last, even if another was recorded later. Periods that start alike
+    but end apart are told apart.
+    """
+    group = [*GROUP, "period_end"]
+    running = with_group_positions(periods, group, [F.col(c) for c in id_columns], F.floor(F.col(id_columns[0]) / chunk_rows),
+                                   sum_column="recorded_bytes", running="running_bytes")
+    row = F.struct("position", "year", "month", F.col("recorded_at").alias("latest_recorded_at"),
+                   F.col("internal_record_id").alias("latest_internal_record_id"), F.col("running_bytes").alias("total_recorded_bytes"),
+                   "billing_period_time_zone", "max_bytes_in_billing_period")
+    reached = F.min(F.when(F.col("running_bytes") >= F.col("max_bytes_in_billing_period"), row))
+    found = running.groupBy(*group).agg(reached.alias("reached"), F.max(row).alias("last"))
+    notes = F.array(F.struct(F.lit(DATA_PLAN_EXCEEDED).alias("type"), F.col("reached").alias("row")),
+                    F.struct(F.lit(BILLING_PERIOD_CLOSED).alias("type"), F.when(F.col("period_end") <= clock, F.col("last")).alias("row")))
+    return (found.select(*group, F.explode(notes).alias("note")).select(*group, "note.type", "note.row.*")
+            .where("position is not null").select(*NOTIFICATION_COLUMNS))
+
+
+def fitting_plans(running: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Per agreement, the smallest plan on offer that its usage would never have reached.
+
+    ``running`` has the running totals of the periods to judge by. Bytes can be
+    negative, so a total on the way can be higher than any final one. Plans on offer
+    are the caps of ``agreements``, a price list that is kept in one row.
+    """
+    offered = agreements.agg(F.array_sort(F.collect_set("max_bytes_in_billing_period"))).scalar()
+    current = agreements.groupBy("agreement_id").agg(
+        F.max_by("max_bytes_in_billing_period", F.struct("msg_partition", "msg_offset")).alias("current_plan"))
+    periods = running.groupBy("agreement_id", "period_start", "period_end").agg(F.max("running_bytes").alias("peak"))
+    peaks = periods.groupBy("agreement_id").agg(F.count(F.lit(1)).alias("closed_periods"), F.max("peak").alias("peak_bytes"))
+    return (peaks.join(current, "agreement_id").withColumn("_offered", offered)
+            .select("agreement_id", "closed_periods", "peak_bytes", "current_plan",
+                    F.get(F.filter("_offered", lambda plan: plan > F.col("peak_bytes")), 0).alias("fitting_plan")))

@@ -151,6 +151,19 @@ def import_usage_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return published(spark, topic).drop("msg_partition", "msg_offset")
 
 
+def import_without_copies(spark: SparkSession, lines: DataFrame, topic: str, quarantine: str, batch: str) -> DataFrame:
+    """Import all files but those that copy another, and return the copies that were held back."""
+    copies = checkpointed(files.copied_files(lines))
+    import_lines(spark, lines.join(copies.select("file_name"), "file_name", "left_anti"), topic, quarantine, batch, on_bad="divert")
+    return copies
+
+
+def hold_copied_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage files that were delivered again under another name and kept out of the import."""
+    work = new_work_path(spark, "import")
+    return import_without_copies(spark, _lines(spark, base_dir), join_path(work, "topic"), join_path(work, "quarantine"), "0")
+
+
 # --- export -------------------------------------------------------------------------
 
 def export_usage_files(usage: DataFrame, folder: str, files_count: int, first_sequence: int = 1) -> list[str]:
@@ -256,6 +269,17 @@ eligible AS (
 )"""
 
 
+HOLD_COPIED_FILES_SQL = "WITH " + _line_ctes() + """,
+files AS (
+  SELECT c.file_name, count(*) AS lines, list((c.line_no, c.line) ORDER BY c.line_no, c.line) AS content, max(u.file_modified_at) AS modified,
+         count(*) FILTER (reason IS NULL) AS records, CAST(coalesce(sum(recorded_bytes) FILTER (reason IS NULL), 0) AS BIGINT) AS recorded_bytes
+  FROM classified c JOIN usage_lines u USING (file_name, line_no) GROUP BY c.file_name
+), ranked AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY modified, file_name) AS copy_of FROM files
+)
+SELECT file_name, copy_of, lines, records, recorded_bytes FROM ranked WHERE file_name <> copy_of"""
+
+
 def _line_sql(select: str, where: str) -> str:
     return "WITH " + _line_ctes() + f"\nSELECT {select} FROM classified WHERE {where}"
 

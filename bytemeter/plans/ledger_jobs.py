@@ -214,6 +214,26 @@ def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
+def serve_corrections(table: LedgerTable, requests: DataFrame, side_dir: str, batch: str) -> DataFrame:
+    """Apply correction requests to a ledger table and return the reply to each valid one.
+
+    Serving a batch again changes nothing and gives the same replies. Invalid
+    requests go to a quarantine in ``side_dir``.
+    """
+    path = join_path(side_dir, f"replies-{batch}")
+    if not table.has_batch(batch):
+        keyed = ledger.key_corrections(requests).join(requests.select("request_id", "received_at"), "request_id")
+        ledger.correction_replies(keyed, table.read()).write.mode("overwrite").parquet(path)
+        upsert_corrections(table, requests, join_path(side_dir, "quarantine"), batch)
+    return table.spark.read.parquet(path)
+
+
+def reply_to_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The row that each valid correction request stored in the ledger, with the bytes it replaced."""
+    table = _table_with_snapshot(spark, base_dir, "ledger")
+    return serve_corrections(table, _corrections(spark, base_dir), table.path + "-side", batch="corrections-0")
+
+
 def relabel_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows whose year and month disagree with their time, with the right label."""
     return ledger.relabel_ledger(_ledger_rows(spark, base_dir), usage_jobs.decoded_agreements(spark, base_dir)).select(

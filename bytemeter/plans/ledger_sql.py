@@ -74,3 +74,12 @@ FROM ledger_rows l ANTI JOIN (SELECT * FROM winners WHERE nth = 1) w
 SCAN_LEDGER_SQL = "SELECT * FROM ledger_rows"
 
 TRUNCATE_LEDGER_SQL = "SELECT * FROM ledger_rows WHERE false"
+
+REPLY_TO_CORRECTIONS_SQL = "WITH " + CORRECTION_CTES + """,
+steps AS (
+  SELECT *, row_number() OVER w AS step, lag(recorded_bytes) OVER w AS earlier FROM keyed
+  WINDOW w AS (PARTITION BY agreement_id, year, month, recorded_at, internal_record_id ORDER BY received_at, request_id)
+)
+SELECT s.request_id, s.agreement_id, s.year, s.month, s.recorded_at, s.internal_record_id, s.recorded_bytes,
+       CASE WHEN step = 1 THEN l.recorded_bytes ELSE earlier END AS previous_bytes
+FROM steps s LEFT JOIN ledger_rows l USING (agreement_id, year, month, recorded_at, internal_record_id)"""

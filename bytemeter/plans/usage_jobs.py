@@ -300,6 +300,13 @@ def split_late_usage(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("period_end") <= F.col("seen_before"), F.lit(False)).alias("late")))
 
 
+def fit_plans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agreement, the smallest plan that it would not have reached in any closed billing period."""
+    periods, clock = matched_once(spark, base_dir)
+    running = metering.running_usage(periods).where(F.col("period_end") <= clock)
+    return metering.fitting_plans(running, decoded_agreements(spark, base_dir))
+
+
 def later_agreements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid agreements that arrived after the usage and agreements topics were ingested."""
     return decoding.decode_agreement_messages(read_table(spark, base_dir, LATER_AGREEMENT_MESSAGES))

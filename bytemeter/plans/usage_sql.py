@@ -477,3 +477,38 @@ USAGE_VALUE = _pretty(
     ("recordedAt", "to_json(" + _render("recorded_at", "recorded_zone") + ")"),
     ("msisdn", "to_json(msisdn)"), ("recordedBytes", "CAST(recorded_bytes AS VARCHAR)"),
     ("internalId", "to_json(internal_id)"))
+
+FIT_PLANS_SQL = "WITH " + PERIOD_CTES + """,
+peaks AS (
+  SELECT agreement_id, count(DISTINCT (period_start, period_end)) AS closed_periods, max(running_bytes) AS peak_bytes
+  FROM running WHERE period_end <= (SELECT t FROM clock) GROUP BY agreement_id
+), latest AS (
+  SELECT agreement_id, arg_max(max_bytes_in_billing_period, (msg_partition, msg_offset)) AS current_plan
+  FROM agreements_decoded GROUP BY agreement_id
+)
+SELECT agreement_id, closed_periods, peak_bytes, current_plan,
+       (SELECT min(max_bytes_in_billing_period) FROM agreements_decoded WHERE max_bytes_in_billing_period > peak_bytes) AS fitting_plan
+FROM peaks JOIN latest USING (agreement_id)"""
+
+ARRIVAL_ORDER_NOTIFICATIONS_SQL = "WITH " + PERIOD_CTES + """,
+seen AS (
+  SELECT msg_partition, msg_offset, max(recorded_at) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
+  FROM usage_decoded
+), counted AS (
+  SELECT periods.*, CAST(sum(recorded_bytes) OVER w AS BIGINT) AS running_bytes, row_number() OVER w AS position,
+         count(*) OVER (PARTITION BY agreement_id, period_start, period_end) AS records
+  FROM periods JOIN seen USING (msg_partition, msg_offset) WHERE NOT coalesce(period_end <= seen_before, false)
+  WINDOW w AS (PARTITION BY agreement_id, period_start, period_end ORDER BY msg_offset, msg_partition ROWS UNBOUNDED PRECEDING)
+), reached AS (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id, period_start, period_end ORDER BY position) AS nth
+  FROM counted WHERE running_bytes >= max_bytes_in_billing_period
+), notes AS (
+  SELECT * EXCLUDE nth, 'DATA_PLAN_EXCEEDED' AS type FROM reached WHERE nth = 1
+  UNION ALL
+  SELECT *, 'BILLING_PERIOD_CLOSED' FROM counted WHERE position = records AND period_end <= (SELECT t FROM clock)
+)
+SELECT agreement_id, period_start, period_end, type, year, month, recorded_at AS latest_recorded_at,
+       internal_record_id AS latest_internal_record_id, running_bytes AS total_recorded_bytes, billing_period_time_zone,
+       max_bytes_in_billing_period
+FROM notes"""

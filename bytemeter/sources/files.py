@@ -116,6 +116,27 @@ def quarantine_usage_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
+def copied_files(lines: DataFrame) -> DataFrame:
+    """Eligible files that hold the same lines as an earlier one.
+
+    Of equal files the original was modified first, or has the lowest name. Files
+    are compared by their number of lines and 128 bits that each line's number and
+    text have changed, so that no file is ever held in one place. Returns
+    file_name, copy_of, lines, and records and recorded_bytes of the good lines.
+    """
+    def mark(*salt):
+        return F.bit_xor(F.xxhash64("line_no", "line", *salt))
+    content = ["lines", "_a", "_b"]
+    files = (lines.where(is_eligible_file("file_name")).groupBy("file_name")
+             .agg(F.count(F.lit(1)).alias("lines"), mark().alias("_a"), mark(F.lit("b")).alias("_b"), F.max("file_modified_at").alias("_at")))
+    first = (files.groupBy(*content).agg(F.min(F.struct("_at", "file_name")).alias("_first"), F.count(F.lit(1)).alias("_files"))
+             .where("_files > 1").select(*content, F.col("_first.file_name").alias("copy_of")))
+    copies = files.join(first, content).where("file_name != copy_of").select("file_name", "copy_of", "lines")
+    good = parse_usage_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("records"), F.sum("recorded_bytes").alias("recorded_bytes"))
+    return copies.join(good, "file_name", "left").select(
+        "file_name", "copy_of", "lines", F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("recorded_bytes", F.lit(0)).alias("recorded_bytes"))
+
+
 def assign_internal_ids(usage: DataFrame) -> DataFrame:
     """Adds internal_id, a copy of external_id (case kept)."""
     return usage.withColumn("internal_id", F.col("external_id"))

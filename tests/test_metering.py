@@ -143,3 +143,25 @@ def test_merging_partial_totals_equals_the_whole(spark):
     merged = sorted(metering.merge_period_usage(even, odd).collect())
     whole = sorted(metering.period_usage(periods).collect())
     assert merged == whole
+
+
+def test_totals_in_arrival_order(spark):
+    # Made-up records: the third to arrive was recorded first, one has negative bytes, and two zones end the same start apart.
+    rows = [("a", 0, 0, 5, 60, 100), ("a", 1, 1, 6, -20, 100), ("a", 0, 1, 4, 55, 100), ("a", 0, 2, 7, 10, 100), ("b", 0, 3, 5, 9, 10)]
+    periods = spark.createDataFrame([(i, p, o, dt.datetime(2020, 1, d), f"r{d}", b, cap) for i, p, o, d, b, cap in rows],
+                                    "agreement_id string, msg_partition int, msg_offset long, recorded_at timestamp, internal_record_id string, "
+                                    "recorded_bytes long, max_bytes_in_billing_period long").selectExpr(
+        "*", "timestamp '2020-01-01' period_start", "timestamp '2020-02-01' period_end", "2020S year", "1Y month", "'UTC' billing_period_time_zone")
+    for end, closed in ((dt.datetime(2020, 2, 1), {("a", 105, "r7"), ("b", 9, "r5")}), (dt.datetime(2020, 1, 31), set())):
+        notes = metering.arrival_notifications(periods, F.lit(end), chunk_rows=2).collect()
+        assert {(r.agreement_id, r.total_recorded_bytes, r.latest_internal_record_id) for r in notes if r.type == "BILLING_PERIOD_CLOSED"} == closed
+        assert [(r.agreement_id, r.total_recorded_bytes, r.latest_internal_record_id) for r in notes if r.type == "DATA_PLAN_EXCEEDED"] == [("a", 115, "r4")]
+
+
+def test_fitting_plans(spark):
+    running = spark.createDataFrame([("a", 1, 1, 50), ("a", 1, 1, 20), ("a", 2, 2, 10), ("b", 1, 1, 100), ("c", 1, 1, 0)],
+                                    "agreement_id string, period_start int, period_end int, running_bytes long")
+    agreements = spark.createDataFrame([("a", 0, 0, 50), ("a", 0, 1, 100), ("b", 0, 2, 10), ("c", 1, 0, 0)],
+                                       "agreement_id string, msg_partition int, msg_offset long, max_bytes_in_billing_period long")
+    got = {tuple(r) for r in metering.fitting_plans(running, agreements).collect()}
+    assert got == {("a", 2, 50, 100, 100), ("b", 1, 100, 10, None), ("c", 1, 0, 0, 10)}
