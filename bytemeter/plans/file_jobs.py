@@ -166,18 +166,31 @@ def hold_copied_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- export -------------------------------------------------------------------------
 
-def export_usage_files(usage: DataFrame, folder: str, files_count: int, first_sequence: int = 1) -> list[str]:
+def unwritable(*fields: str):
+    """Why a record's text fields do not fit in a line of ';' fields, or null if they do."""
+    text = F.concat(*fields)    # null if one of them is
+    return F.when(text.isNull(), "missing").when(text.contains(";"), "separator").when(text.contains("\n"), "line break")
+
+
+def export_usage_files(usage: DataFrame, folder: str, files_count: int, first_sequence: int = 1, quarantine: str | None = None) -> list[str]:
     """Write usage records as headerless ';' files the importer accepts.
 
+    Records that no line can hold fail the export, or go to ``quarantine`` with a reason.
+
     Each record goes to one of ``files_count`` files by a hash of its
     identity; lines are sorted by time within a file. Files are written
     under a 'tmp_' staging folder and then renamed to
     ``idr_<sequence>_<first local date>_<uuid>.csv``. Returns the names.
     """
     spark = usage.sparkSession
+    reason = unwritable("external_id", "msisdn")
+    if quarantine:
+        usage.withColumn("reason", reason).where("reason is not null").write.parquet(quarantine)
+        usage = usage.where(reason.isNull())
     line = F.concat_ws(";", F.col("external_id"), render_record_time("recorded_at", "recorded_zone"),
                        F.col("msisdn"), F.col("recorded_bytes").cast("string"))
     file_no = F.pmod(F.xxhash64("external_id", "recorded_at", "msisdn", "recorded_bytes"), F.lit(files_count))
+    line = F.when(reason.isNull(), line).otherwise(F.raise_error(F.concat(F.lit("cannot export a record: "), reason)))
     rows = usage.select(line.alias("value"), file_no.alias("file_no"), "recorded_at",
                         F.to_date(local_time("recorded_at", "recorded_zone")).alias("_local_date"))
     staging = join_path(folder, f"tmp_export-{uuid.uuid4().hex}")
@@ -204,7 +217,7 @@ def export_usage_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded usage exported as files, then read back with the importer's reader."""
     folder = new_work_path(spark, "export")
     usage = usage_jobs.decoded_usage(spark, base_dir)
-    export_usage_files(usage, folder, files_count=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    export_usage_files(usage, folder, files_count=int(spark.conf.get("spark.sql.shuffle.partitions")), quarantine=folder + "-rejected")
     return files.read_usage_files(spark, folder).select("line")
 
 

@@ -193,3 +193,15 @@ def test_a_stream_follows_whole_batches(spark, scratch):
     publish_batch(spark, first.limit(0), topic, "c")
     assert not publish_batch(spark, first, topic, "a")
     assert len(follow()) == 51 == read_topic(spark, topic).count()
+
+
+def test_records_that_no_line_can_hold_are_not_exported(spark, scratch):
+    # Ids made up for the test, with a separator and a line break in them.
+    rows = [(i, dt.datetime(2020, 1, 1, 6), "Z", "48", 1) for i in ("fine", "a;b", "a\nb", None)]
+    usage = spark.createDataFrame(rows, "external_id string, recorded_at timestamp, recorded_zone string, msisdn string, recorded_bytes long")
+    with pytest.raises(Exception, match="cannot export a record"):
+        export_usage_files(usage, os.path.join(scratch, "failed"), files_count=1)
+    folder, rejected = os.path.join(scratch, "out"), os.path.join(scratch, "rejected")
+    export_usage_files(usage, folder, files_count=2, quarantine=rejected)
+    assert [r.external_id for r in files.parse_usage_lines(files.read_usage_files(spark, folder)).collect()] == ["fine"]
+    assert {(r.external_id, r.reason) for r in spark.read.parquet(rejected).collect()} == {("a;b", "separator"), ("a\nb", "line break"), (None, "missing")}
