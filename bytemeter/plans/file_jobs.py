@@ -136,7 +136,7 @@ def start_import_stream(spark: SparkSession, folder: str, topic: str, quarantine
     lines = files.read_usage_files_stream(spark, folder)
 
     def each_batch(batch_df, batch_id):
-        import_lines(spark, batch_df, topic, quarantine, f"{stream_id(spark, checkpoint)}-{batch_id}", on_bad)
+        import_lines(spark, files.number_lines(batch_df), topic, quarantine, f"{stream_id(spark, checkpoint)}-{batch_id}", on_bad)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "500 milliseconds"}))

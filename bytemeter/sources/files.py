@@ -13,14 +13,17 @@ even if it changes later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bytemeter.functions.zoned_time import _col, parse_zoned_time
-from bytemeter.session import configure
+from bytemeter.session import checkpointed, configure
 
 # Glob for names that do not start with 'tmp'.
 NOT_TMP_GLOB = "{[!t]*,t,t[!m]*,tm,tm[!p]*}"
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+MOST_SPLITS_SENT = 100_000    # more splits than these are joined by shuffling
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 PARSED_COLUMNS = ["file_name", "line_no", "external_id", "recorded_at", "recorded_zone",
                   "msisdn", "recorded_bytes"]
@@ -31,41 +34,58 @@ def is_eligible_file(name) -> Column:
     return ~(n.startswith("tmp") | n.startswith(".") | n.startswith("_") | n.endswith("._COPYING_"))
 
 
-def _lines_of_files(files: DataFrame) -> DataFrame:
-    """One row per line of each whole-file text row (value, file name, mtime)."""
-    exploded = files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
-    )
-    # A final newline ends the last line; it does not start an empty one.
-    return (exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
-            .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line",
-                    "file_modified_at"))
+def _split_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Lines of eligible files, with the split that each was read from."""
+    lines = reader.format("text").option("lineSep", "\n").option("pathGlobFilter", NOT_TMP_GLOB).load(folder)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_file_size"), F.col("value").alias("line"))
 
 
-def read_usage_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every eligible file in the folder (batch).
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Usage-file lines with their number in the file, from lines that know only their split.
 
-    Each file is one task, read whole; files are small enough for that and
-    line numbers need the whole file.
+    A file of any size is read by as many tasks as it has splits. Lines are
+    counted per split, and a split's first number follows from the counts of the
+    splits before it. The lines are stored once on the way, as a second scan of
+    the folder could cut the same files elsewhere.
     """
+    rows = checkpointed(lines.withColumn("_row", F.monotonically_increasing_id()))
+    of_file = Window.partitionBy("_path")
+    splits = checkpointed(
+        rows.groupBy("_path", "_split", "_file_size")
+        .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"),
+             F.sum(F.octet_length("line").cast("long") + 1).alias("_bytes"))
+        .select("_path", "_split", (F.sum("_lines").over(of_file.orderBy("_split")) - F.col("_lines") - F.col("_first") + 1).alias("_shift"),
+                (F.col("_file_size") - F.sum("_bytes").over(of_file)).isin(2, 3).alias("_marked")))
+    if splits.count() <= MOST_SPLITS_SENT:
+        splits = F.broadcast(splits)
+    line_no = (F.col("_row") + F.col("_shift")).cast("int")
+    # Spark's line reader takes the three bytes of a byte order mark off a file's first line.
+    cut = F.col("_marked") & (line_no == 1) & ~F.col("file_name").rlike(COMPRESSED)
+    return rows.join(splits, ["_path", "_split"]).select(
+        "file_name", line_no.alias("line_no"), F.when(cut, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
+        "file_modified_at")
+
+
+def read_usage_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every eligible file in the folder (batch), read when this is called."""
     configure(spark)
-    files = (spark.read.format("text").option("wholetext", "true")
-             .option("pathGlobFilter", NOT_TMP_GLOB).load(folder))
-    return _lines_of_files(files)
+    return number_lines(_split_lines(spark.read, folder))
 
 
 def read_usage_files_stream(spark: SparkSession, folder: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of eligible files as they appear in the folder (streaming)."""
+    """Lines of eligible files as they appear in the folder (streaming).
+
+    Each micro-batch gets its line numbers from ``number_lines``.
+    """
     configure(spark)
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("pathGlobFilter", NOT_TMP_GLOB))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines_of_files(reader.load(folder))
+    return _split_lines(reader, folder)
 
 
 def scan_usage_files(lines: DataFrame) -> DataFrame:

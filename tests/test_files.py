@@ -66,6 +66,30 @@ def test_reads_real_files_with_odd_lines(spark, scratch):
                    ("idr_1_2020-01-01_a.csv", 3, GOOD + "\r"), ("idr_2_2020-01-01_b.csv", 1, GOOD)]
 
 
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, scratch):
+    folder, topic = os.path.join(scratch, "incoming"), os.path.join(scratch, "topic")
+    os.makedirs(folder)
+    # Made-up lines of uneven length, some blank; one file starts with a byte-order mark.
+    texts = {name: [GOOD if i == 0 else f"{name};{'x' * (i * 7 % 90)}" if i % 5 else "" for i in range(n)]
+             for name, n in (("a.csv", 3000), ("b.csv", 1), ("c.csv", 700))}
+    texts["c.csv"][0] = "\ufeff" + GOOD
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + ("\n" if name != "a.csv" or not lines[-1] else ""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = files.read_usage_files(spark, folder)
+        start_import_stream(spark, folder, topic, os.path.join(scratch, "bad"), os.path.join(scratch, "ck"), on_bad="divert",
+                            trigger={"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines))
+    assert sorted((r.file_name, r.line_no, r.line) for r in read.collect()) == want
+    bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in bad) == [w for w in want if GOOD not in w[2]]
+
+
 def test_bad_lines_fail_the_import_by_default(spark):
     # A deliberately broken line, made up for the test.
     df = lines_df(spark, [("f", 1, GOOD), ("f", 2, "broken")])
