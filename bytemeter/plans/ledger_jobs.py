@@ -103,7 +103,7 @@ def load_snapshot(table: LedgerTable, rows: DataFrame, batch: str = "snapshot")
     return table
 
 
-def _table_with_snapshot(spark, base_dir, purpose) -> LedgerTable:
+def snapshot_table(spark, base_dir, purpose) -> LedgerTable:
     table = ledger_table(spark, new_work_path(spark, purpose))
     return load_snapshot(table, _ledger_rows(spark, base_dir))
 
@@ -116,12 +116,12 @@ def scan_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     The stored snapshot is loaded into a new table, which is then read
     back; labels are returned as stored, never recomputed.
     """
-    return _table_with_snapshot(spark, base_dir, "ledger").read()
+    return snapshot_table(spark, base_dir, "ledger").read()
 
 
 def truncate_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove every row from the ledger table, keeping the table and its schema."""
-    table = _table_with_snapshot(spark, base_dir, "ledger")
+    table = snapshot_table(spark, base_dir, "ledger")
     table.truncate()
     return table.read()
 
@@ -208,7 +208,7 @@ def upsert_corrections(table: LedgerTable, requests: DataFrame, quarantine_path:
 
 def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ledger after applying every correction request."""
-    table = _table_with_snapshot(spark, base_dir, "ledger")
+    table = snapshot_table(spark, base_dir, "ledger")
     quarantine = join_path(table.path + "-quarantine")
     upsert_corrections(table, _corrections(spark, base_dir), quarantine, batch="corrections-0")
     return table.read()
@@ -230,7 +230,7 @@ def serve_corrections(table: LedgerTable, requests: DataFrame, side_dir: str, ba
 
 def reply_to_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row that each valid correction request stored in the ledger, with the bytes it replaced."""
-    table = _table_with_snapshot(spark, base_dir, "ledger")
+    table = snapshot_table(spark, base_dir, "ledger")
     return serve_corrections(table, _corrections(spark, base_dir), table.path + "-side", batch="corrections-0")
 
 
@@ -332,13 +332,13 @@ def release_pending_usage(table: LedgerTable, agreements: DataFrame, side_dir: s
 
 def pending_usage_release(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records held by a batch ingest that a later agreement covers, once they are stored in the ledger."""
-    table, side_dir = _ingested_ledger(spark, base_dir)
+    table, side_dir = ingested_ledger(spark, base_dir)
     return release_pending_usage(table, usage_jobs.later_agreements(spark, base_dir), side_dir, batch="later-agreements")
 
 
-def _ingested_ledger(spark, base_dir) -> tuple[LedgerTable, str]:
+def ingested_ledger(spark, base_dir) -> tuple[LedgerTable, str]:
     """The stored ledger after a batch ingest of the usage topic, and the folder of its side tables."""
-    table = _table_with_snapshot(spark, base_dir, "ledger")
+    table = snapshot_table(spark, base_dir, "ledger")
     side_dir = table.path + "-side"
     ingest_usage_batch(spark, read_table(spark, base_dir, "usage_messages", spread=("msg_partition", "msg_offset")),
                        read_table(spark, base_dir, "agreement_messages"), table, side_dir, batch="usage-topic")
@@ -347,4 +347,4 @@ def _ingested_ledger(spark, base_dir) -> tuple[LedgerTable, str]:
 
 def ingest_ledger_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger after a batch ingest of the usage topic into the stored ledger."""
-    return _ingested_ledger(spark, base_dir)[0].read()
+    return ingested_ledger(spark, base_dir)[0].read()

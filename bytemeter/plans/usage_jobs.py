@@ -312,12 +312,16 @@ def later_agreements(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoding.decode_agreement_messages(read_table(spark, base_dir, LATER_AGREEMENT_MESSAGES))
 
 
+def following(first: DataFrame, later: DataFrame) -> DataFrame:
+    """``later`` agreement messages, placed after all of ``first`` where the message order decides."""
+    after = first.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(0)).cast("int")).scalar()
+    return later.withColumn("msg_partition", F.col("msg_partition") + after)
+
+
 def superseded_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored matches that a later, backdated agreement would now take over."""
-    first, later = decoded_agreements(spark, base_dir), later_agreements(spark, base_dir)
-    # Later messages follow all earlier ones where the message order decides.
-    after = first.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(0)).cast("int")).scalar()
-    later = later.withColumn("msg_partition", F.col("msg_partition") + after)
+    first = decoded_agreements(spark, base_dir)
+    later = following(first, later_agreements(spark, base_dir))
     stored = matching.match_usage(matching.with_uuid_internal_id(decoded_usage(spark, base_dir)), first)
     stored = (stored.where(F.col("agreement_id").isNotNull()).withColumnRenamed("agreement_id", "stored_agreement_id")
               .drop("billing_period_time_zone", "max_bytes_in_billing_period"))
