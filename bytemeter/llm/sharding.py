@@ -3,7 +3,8 @@
 Documents with the same text travel together as one group. Every group is a
 vector of loads (bytes, words, rows) in units of a shard's fair share, and goes
 to the shard where the dot product of that vector with the remaining capacity
-is highest, largest groups first.
+is highest, largest groups first. Exchanges between the fullest and the emptiest
+shard then even out what is left between them in bytes.
 
 The number of placements stays bounded at any corpus size: groups above a
 thousandth of a shard are placed one by one (there can be no more than
@@ -25,6 +26,7 @@ LOADS = ("size", "words", "rows")
 OWN_PLACE = 1 / 1000     # groups above this part of a shard are placed by themselves
 BUNDLES_PER_SHARD = 8    # of each bundle size
 BUNDLE_SIZES = 11        # each half as large as the one before
+EVEN = 1 / 1000          # difference in bytes between shards, in fair shares, that needs no exchange
 ROWS_PER_TASK = 100_000
 
 
@@ -39,6 +41,36 @@ def place(loads: np.ndarray, shards: int) -> np.ndarray:
     return shard_of
 
 
+def even_out(sizes: np.ndarray, shard_of: np.ndarray, shards: int) -> np.ndarray:
+    """``shard_of`` after exchanges that bring the shards' sizes (one load only) closer together.
+
+    The fullest shard gives an item to the emptiest one and takes a smaller one, or
+    none, for it: the pair whose difference is nearest to half the gap. This ends
+    when the gap is a thousandth of a fair share, or no exchange narrows it.
+    """
+    shard_of, full = shard_of.copy(), np.bincount(shard_of, sizes, shards)
+    for _ in range(100 * shards):
+        high, low = int(np.argmax(full)), int(np.argmin(full))
+        gap = full[high] - full[low]
+        given, taken = np.flatnonzero(shard_of == high), np.flatnonzero(shard_of == low)
+        if gap <= EVEN or not len(given):
+            break
+        taken = np.append(taken[np.argsort(sizes[taken], kind="stable")], -1)    # the last place stands for taking none
+        sorted_sizes = np.append(sizes[taken[:-1]], 0.0)
+        at = np.searchsorted(sorted_sizes[:-1], sizes[given] - gap / 2)
+        pairs = np.stack([np.maximum(at - 1, 0), np.minimum(at, len(taken) - 1), np.full(len(at), len(taken) - 1)])
+        moved = sizes[given] - sorted_sizes[pairs]
+        way, i = np.unravel_index(np.argmin(np.abs(moved - gap / 2)), moved.shape)
+        if not 1e-9 < moved[way, i] < gap - 1e-9:
+            break
+        shard_of[given[i]] = low
+        if taken[pairs[way, i]] >= 0:
+            shard_of[taken[pairs[way, i]]] = high
+        full[high] -= moved[way, i]
+        full[low] += moved[way, i]
+    return shard_of
+
+
 def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard, slot.
 
@@ -75,7 +107,7 @@ def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
              .groupBy("alone", "item").agg(*[F.sum(c).alias(c) for c in LOADS])
              .orderBy("alone", "item").toPandas())
     loads = items[list(LOADS)].to_numpy(dtype=float) / [fair[c] for c in LOADS]
-    items["shard"] = place(loads, shards)
+    items["shard"] = even_out(loads[:, 0], place(loads, shards), shards)
     spark = docs.sparkSession
     placed = spark.createDataFrame(items[["alone", "item", "shard"]], "alone boolean, item long, shard int")
     alone = placed.where("alone").select(F.col("item").alias("unit"), F.col("shard").alias("own_shard"))

@@ -243,6 +243,23 @@ def test_sharding(docs, texts):
     assert found["size"].tolist() == [len((texts[i] or "").encode()) + 8 for i in found["doc_id"]]
 
 
+def test_shards_are_even_in_bytes(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
+    found = sharding.pack_documents(docs, 24).toPandas()
+    full = found.groupby("shard")["size"].sum()
+    assert len(found) == docs.count() and len(full) == 24 and full.max() <= 1.05 * full.min()
+    groups = found.groupby(["text_crc32", "size"])["shard"].nunique()
+    assert (groups == 1).all()    # no group of equal texts here is larger than a shard
+
+
+def test_exchanges_between_shards():
+    sizes = np.array([0.5, 0.3, 0.2, 0.4, 0.1])
+    even = sharding.even_out(sizes, np.array([0, 0, 0, 0, 1]), 2)
+    assert np.allclose(np.bincount(even, sizes, 2), [0.75, 0.75], atol=0.051)
+    assert sharding.even_out(np.array([2.0]), np.array([1]), 2).tolist() == [1]
+    assert len(sharding.even_out(np.array([]), np.array([], dtype=int), 2)) == 0
+
+
 def test_mixing(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, rng.randint(0, 60)), None if i % 4 == 3 else f"s{i % 4}") for i in range(1200)]
