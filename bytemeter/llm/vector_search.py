@@ -7,11 +7,13 @@ it unlikely, by a hypothesis test, that they beat the neighbours at hand. What
 is left is scored exactly on the original vectors.
 
 Centroids, rotation and the number of lists to visit come from a bounded
-sample; every vector is indexed.
+sample; every vector is indexed. The number of lists grows with the table, so that
+a query compares an ever smaller share of it.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from bytemeter.llm.common import read_table
 from bytemeter.session import checkpointed
 
-SAMPLE = 8_000           # vectors for fitting the index, at most
-LISTS = 48
+MOST_LISTS = 1_000       # there are as many lists as the square root of the table's size, up to this
+PER_LIST = 40            # vectors per list that the index is fitted on
+LEAST_SAMPLE = 8_000
 WANTED_RECALL = 0.97     # on the sample; sets how many lists a query visits
 COLUMNS = 16             # dimensions compared at a time
 DOUBT = 2.1              # width of the hypothesis test in standard errors
@@ -44,21 +47,30 @@ class Index:
         return np.argsort(-(self.rotated(vectors) @ self.centroids.T), axis=1, kind="stable")[:, :n]
 
 
-def fit_index(vectors: np.ndarray, k: int, seed: int = 7) -> Index:
+def nearest_centroid(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.argmax(part @ centroids.T, axis=1) for part in np.array_split(x, 1 + len(x) // BLOCK)])
+
+
+def lists_for(rows: int) -> int:
+    """Lists for a table of this size: each grows as slowly as their number."""
+    return max(1, min(MOST_LISTS, math.isqrt(rows)))
+
+
+def fit_index(vectors: np.ndarray, k: int, lists: int, seed: int = 7) -> Index:
     """Spherical k-means on the sample, and the fewest visits that reach the wanted recall there."""
     rng = np.random.default_rng(seed)
     dims = vectors.shape[1]
     rotation = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
     x = Index(rotation, np.zeros((0, dims)), 0).rotated(vectors)
-    lists = max(1, min(LISTS, len(x) // 40))
+    lists = max(1, min(lists, len(x) // PER_LIST))
     centroids = x[rng.choice(len(x), lists, replace=False)]
     for _ in range(12):
-        own = np.argmax(x @ centroids.T, axis=1)
+        own = nearest_centroid(x, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, x)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centroids)
-    own = np.argmax(x @ centroids.T, axis=1)
+    own = nearest_centroid(x, centroids)
     asked = rng.choice(len(x), min(len(x), 400), replace=False)
     near = x[asked] @ x.T
     near[np.arange(len(asked)), asked] = -np.inf
@@ -103,10 +115,11 @@ def search(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     smaller vec_id. Unusable vectors (see ``usable``) take no part.
     """
     vectors = usable(vectors)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    lists_wanted = lists_for(vectors.count())
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(LEAST_SAMPLE, PER_LIST * lists_wanted)).toPandas()
     if sample.empty:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    index = fit_index(np.stack(sample["embedding"]).astype(float), k)
+    index = fit_index(np.stack(sample["embedding"]).astype(float), k, lists_wanted)
 
     @F.pandas_udf("array<int>")
     def lists(x: pd.Series) -> pd.Series:

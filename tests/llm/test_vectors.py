@@ -29,3 +29,14 @@ def test_recall_scores_and_odd_vectors(spark):
 
 def test_no_vectors(spark):
     assert vector_search.search(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_query_compares_a_smaller_share_of_a_larger_table():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20_000, 16))    # without clusters, neighbours lie in many lists
+    shares = []
+    for rows in (2_000, 20_000):
+        index = vector_search.fit_index(vectors[:min(rows, vector_search.LEAST_SAMPLE)], 5, vector_search.lists_for(rows))
+        shares.append(index.visits / len(index.centroids))
+    assert shares[1] < 0.8 * shares[0] < 0.8
+    assert vector_search.lists_for(0) == 1 and vector_search.lists_for(10**12) == vector_search.MOST_LISTS
