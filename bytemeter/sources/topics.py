@@ -16,7 +16,6 @@ Folders of plain Parquet files without such a list are read as they are.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 
@@ -82,11 +81,12 @@ def publish_batch(spark: SparkSession, df: DataFrame, topic: str, batch: str) ->
     done = log.entries()
     if any(c.batch == batch for c in done):
         return False
+    version = done[-1].version + 1 if done else 0
     if "msg_offset" not in df.columns:
-        df = with_positions(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        df = with_positions(df, int(spark.conf.get("spark.sql.shuffle.partitions")), version)
     attempt = uuid.uuid4().hex
     df.write.parquet(join_path(topic, f"attempt-{attempt}"))
-    log.add(done[-1].version + 1 if done else 0, "publish", batch, attempt)
+    log.add(version, "publish", batch, attempt)
     return True
 
 
@@ -160,18 +160,16 @@ def envelope(key, value, time, partition=None, offset=None) -> list:
     ]
 
 
-def with_positions(messages: DataFrame, partitions: int) -> DataFrame:
+def with_positions(messages: DataFrame, partitions: int, version: int) -> DataFrame:
     """Gives new messages their partition and offset, for topics kept as a folder.
 
-    The key decides the partition, and offsets follow message time there. They
-    start at the clock's milliseconds times 2**20, so that a later batch
-    continues above an earlier one without reading the topic. Batches of one
-    topic must be written one after another.
+    The key decides the partition, and offsets follow message time there. Each
+    batch has a range of 2**33 offsets of its own, by its ``version`` in the topic,
+    so that it continues above all earlier ones without reading them.
     """
-    start = time.time_ns() // 1_000_000 << 20    # never twice in one process, as every batch takes longer than that to store
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))    # the row's number in its partition
     placed = messages.drop("msg_partition", "msg_offset").repartition(partitions, "msg_key").sortWithinPartitions("msg_time")
-    return placed.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.lit(start) + row})
+    return placed.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.lit(version << 33) + row})
 
 
 def write_topic(df: DataFrame, location: str, kafka_servers: str | None = None) -> None:
