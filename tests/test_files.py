@@ -229,3 +229,19 @@ def test_records_that_no_line_can_hold_are_not_exported(spark, scratch):
     export_usage_files(usage, folder, files_count=2, quarantine=rejected)
     assert [r.external_id for r in files.parse_usage_lines(files.read_usage_files(spark, folder)).collect()] == ["fine"]
     assert {(r.external_id, r.reason) for r in spark.read.parquet(rejected).collect()} == {("a;b", "separator"), ("a\nb", "line break"), (None, "missing")}
+
+
+def test_an_export_reads_its_records_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(msisdn: str) -> str:
+        read.add(1)
+        return msisdn
+    # Made-up records; the last one cannot stand in a line.
+    usage = spark.createDataFrame([(f"e{n}", dt.datetime(2024, 1, 1 + n), "Europe/Warsaw", "48;1" if n == 9 else "481", n) for n in range(10)],
+                                  "external_id string, recorded_at timestamp, recorded_zone string, msisdn string, recorded_bytes long")
+    export_usage_files(usage.withColumn("msisdn", F.udf(counted, "string")("msisdn")), f"{scratch}/out", files_count=2,
+                                 quarantine=f"{scratch}/rejected")
+    assert files.read_usage_files(spark, f"{scratch}/out").count() == 9
+    assert spark.read.parquet(f"{scratch}/rejected").count() == 1
+    assert read.value == 10
