@@ -33,7 +33,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BYTES = [bytes((i,)) for i in range(256)]
-MOST_STATES = 100_000    # states and remembered pieces are built anew beyond these
+MOST_STATES = 100_000    # states and remembered pieces that are kept
+MOST_MISSES = 2_000_000  # moves to states that a full table lacks, after which it is built anew
 MOST_PIECES = 70_000
 HASHES = 1 << 20         # of states reached so far
 LOOKAHEAD = 256          # bytes read before tokens are emitted
@@ -58,7 +59,8 @@ class Transducer:
     """Encodes one pre-token at a time; see the module's description.
 
     Most states are reached once and never again. A state is kept from the second
-    time on; one byte for each hash tells the first time from later ones.
+    time on; one byte for each hash tells the first time from later ones. A full table
+    holds the common states, so it stays until texts have changed enough to miss many.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -75,6 +77,7 @@ class Transducer:
         for state in self.kept.values():
             state.clear()
         self.kept.clear()
+        self.misses = 0
         self.reached = bytearray(HASHES)
         self.start = State(((None, b""),), self)
 
@@ -141,6 +144,9 @@ class Transducer:
                 self.reached[place] = 1
                 return found
             if len(self.kept) >= MOST_STATES:
+                self.misses += 1
+                if self.misses < MOST_MISSES and len(self.kept) == MOST_STATES:
+                    return found
                 self.clear()
             self.kept[guesses] = found
         state[byte] = found

@@ -80,6 +80,17 @@ def test_bpe_with_few_states_kept(codec, monkeypatch):
     assert len(codec.pieces.transducer.kept) <= 40
 
 
+def test_a_full_table_of_states_stays_until_it_misses_many(codec, monkeypatch):
+    monkeypatch.setattr(bpe, "MOST_STATES", 40)
+    transducer, rng = bpe.Transducer(codec.pieces.transducer.ranks), random.Random(5)
+    first, words = transducer.start, ["".join(rng.choices("etaoinsh", k=9)).encode() for _ in range(300)]
+    found = [transducer.encode(word) for word in words * 2]
+    assert transducer.start is first and len(transducer.kept) == 40
+    monkeypatch.setattr(bpe, "MOST_MISSES", 100)
+    assert [transducer.encode(word) for word in words * 2] == found
+    assert transducer.start is not first and len(transducer.kept) <= 40
+
+
 def test_bpe_of_documents(docs, texts):
     found = rows_of(bpe.encode_documents(docs, bpe.vocabulary_path()).withColumn("back", bpe.decoded(F.col("ids"), bpe.vocabulary_path())))
     assert [found[i]["back"] for i in range(len(texts))] == [text or "" for text in texts]
