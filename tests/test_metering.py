@@ -165,3 +165,18 @@ def test_fitting_plans(spark):
                                        "agreement_id string, msg_partition int, msg_offset long, max_bytes_in_billing_period long")
     got = {tuple(r) for r in metering.fitting_plans(running, agreements).collect()}
     assert got == {("a", 2, 50, 100, 100), ("b", 1, 100, 10, None), ("c", 1, 0, 0, 10)}
+
+
+def test_only_periods_that_can_reach_their_plan_are_put_in_order(spark, monkeypatch):
+    # Made-up usage: "b" reaches its plan of 100 and falls below it again, "a" stays far below.
+    rows = [(0, n, agreement, 2020, 1, dt.datetime(2020, 1, n + 1), f"r{n}", size, "UTC", 100)
+            for n, (agreement, size) in enumerate([("a", 50), ("b", 60), ("a", 40), ("b", 50), ("b", -90), ("a", -10)])]
+    periods = metering.assign_billing_periods(spark.createDataFrame(
+        rows, "msg_partition int, msg_offset long, agreement_id string, year int, month int, recorded_at timestamp, internal_record_id string, "
+              "recorded_bytes long, billing_period_time_zone string, max_bytes_in_billing_period long"))
+    ordered, running_usage = [], metering.running_usage
+    monkeypatch.setattr(metering, "running_usage", lambda rows, *args: ordered.append(rows) or running_usage(rows, *args))
+    notes = metering.usage_notifications(periods, F.lit(dt.datetime(2020, 2, 1))).collect()
+    assert sorted((r.type, r.agreement_id, r.total_recorded_bytes) for r in notes) == [
+        ("BILLING_PERIOD_CLOSED", "a", 80), ("BILLING_PERIOD_CLOSED", "b", 20), ("DATA_PLAN_EXCEEDED", "b", 110)]
+    assert {r.agreement_id for r in ordered[0].collect()} == {"b"}
