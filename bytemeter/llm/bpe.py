@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,6 +33,22 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # the Unicode property, which is what the vocabulary's own library matches.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+def _ranges(category: str) -> str:
+    """The characters of a Unicode category up to U+FFFF, as the inside of a character set."""
+    runs = regex.findall(rf"{category}+", "".join(map(chr, range(1 << 16))))
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs)
+
+
+def _short_split() -> re.Pattern[str]:
+    """``SPLIT`` for characters up to U+FFFF, which takes half the time. Words come first, as most matches are words."""
+    letters, numbers, spaces = map(_ranges, (r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+    return re.compile(rf" ?[{letters}]+| ?[{numbers}]+|'(?:[stmd]|re|ve|ll)| ?[^{spaces}{letters}{numbers}]+"
+                      rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+SHORT_SPLIT = _short_split()
 BYTES = [bytes((i,)) for i in range(256)]
 MOST_STATES = 100_000    # states and remembered pieces that are kept
 MOST_MISSES = 2_000_000  # moves to states that a full table lacks, after which it is built anew
@@ -41,6 +58,13 @@ LOOKAHEAD = 256          # bytes read before tokens are emitted
 DECODE_STEP = 4096       # ids decoded at a time
 
 
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text."""
+    # Characters beyond U+FFFF take two units of UTF-16.
+    short = len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)
+    return (SHORT_SPLIT if short else SPLIT).findall(text)
+
+
 class State(dict):
     """A state of the transducer: the states after it by byte, as far as they are kept."""
 
@@ -158,6 +182,11 @@ class Transducer:
             return [whole]
         out: list[int] = []
         state, path = self.start, []
+        if len(piece) <= LOOKAHEAD:    # as below, without its slices
+            for byte in piece:
+                state = state[byte]
+                path.append(state)
+            return self.tokens(path)
         for i in range(0, len(piece), LOOKAHEAD):
             for byte in piece[i:i + LOOKAHEAD]:
                 state = state[byte]
@@ -207,7 +236,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, split(text)))
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as far as it is complete after every few thousand ids.

@@ -91,6 +91,16 @@ def test_a_full_table_of_states_stays_until_it_misses_many(codec, monkeypatch):
     assert transducer.start is not first and len(transducer.kept) <= 40
 
 
+def test_both_split_patterns_agree():
+    characters = [chr(i) for i in range(1 << 16)]
+    random.Random(6).shuffle(characters)
+    texts = ["".join(characters), " ".join(characters), "".join(f"a{c} {c}1 {c}{c}b" for c in characters),
+             "it's we'll they'Re I'd'd 'tis x'  \n y \u2028\u00a0z 've 's1 \t"]
+    for text in texts:
+        assert bpe.split(text) == bpe.SPLIT.findall(text)
+        assert bpe.split(text + "\U0001d400a \U0001f600") == bpe.SPLIT.findall(text + "\U0001d400a \U0001f600")
+
+
 def test_bpe_of_documents(docs, texts):
     found = rows_of(bpe.encode_documents(docs, bpe.vocabulary_path()).withColumn("back", bpe.decoded(F.col("ids"), bpe.vocabulary_path())))
     assert [found[i]["back"] for i in range(len(texts))] == [text or "" for text in texts]
