@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.llm.bpe import SPLIT, Codec, load_codec, vocabulary_path
+from bytemeter.llm.bpe import Codec, load_codec, split, vocabulary_path
 from bytemeter.llm.common import read_table
 
 LOOKAHEAD = 3    # characters after its start or end that can decide where a pre-token ends
@@ -32,7 +32,7 @@ class TokenTree:
 
     def __init__(self, text: str, codec: Codec):
         self.codec = codec
-        self.pieces = SPLIT.findall(text)
+        self.pieces = split(text)
         self.width = 1 << max(len(self.pieces) - 1, 0).bit_length()
         self.sums = np.zeros((2 * self.width, 2), dtype=np.int64)    # characters, tokens; node 1 is the root
         if self.pieces:
@@ -87,7 +87,7 @@ class TokenTree:
                 more -= bool(self.pieces[last])
             old = "".join(self.pieces[first:last + 1])
             text = old[:start - begin] + replacement + old[end - begin:]
-            pieces = SPLIT.findall(text)
+            pieces = split(text)
             at_end = last + 1 >= len(self.pieces)
             if at_end:
                 kept = last + 1
